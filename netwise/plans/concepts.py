@@ -141,3 +141,14 @@ SELECT lower(answer) AS answer_key, count(*) AS uses FROM a
 WHERE lower(answer) NOT IN (SELECT lower({q.strip('name')}) FROM concept_rows WHERE field_count = 10)
 GROUP BY 1
 """
+
+
+def concept_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Concept rows rejected because an unquoted comma shifted their fields."""
+    return concept_rejects(read_table(spark, source_dir, "concept_rows"))
+
+
+CONCEPT_REJECTS_SQL = """
+SELECT row_seq, 'line has ' || field_count || ' fields, expected 10 (unquoted comma)' AS reason
+FROM concept_rows WHERE field_count <> 10
+"""

@@ -211,3 +211,13 @@ FROM plan JOIN existing_locations x ON {_KEY.format(x='x.name')} = {_KEY.format(
 WHERE plan.name NOT IN (SELECT name FROM existing_locations)
 GROUP BY plan.name
 """
+
+
+def location_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units left out of the location plan, with the reason."""
+    return cycle_rejects(latest_units(read_table(spark, source_dir, "org_units")))
+
+
+LOCATION_REJECTS_SQL = f"""WITH RECURSIVE {_PLAN}
+SELECT uid, name, 'on or below a parent cycle' AS reason FROM u WHERE uid NOT IN (SELECT uid FROM a)
+"""

@@ -80,3 +80,13 @@ def test_catalogue_merge_is_idempotent(spark, small_dir, scratch):
     again = sorted(map(tuple, de.merge_catalogue(spark, docs, table).collect()))
     assert first == again
     assert first == sorted(map(tuple, de.current_definitions(docs).collect()))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("mod,name,sql", [
+    (lo, "location_rejects", "LOCATION_REJECTS_SQL"),
+    (cc, "concept_rejects_job", "CONCEPT_REJECTS_SQL"),
+])
+def test_rejects_match_sql(spark, request, which, mod, name, sql):
+    d = request.getfixturevalue(which)
+    assert_same(getattr(mod, name)(spark, d), d, getattr(mod, sql))
