@@ -38,11 +38,11 @@ def ladder_from_tokens(tokens: Column) -> tuple[Column, Column]:
     a0+z, a+z, then a+z+N (one token is both a and z). No tokens: null.
     """
     n = F.size(tokens)
-    a = F.element_at(tokens, 1)
-    z = F.element_at(tokens, -1)
+    a = F.try_element_at(tokens, F.lit(1))
+    z = F.try_element_at(tokens, F.lit(-1))
     a0 = F.substring(a, 1, 1)
     three = n == 3
-    b = F.element_at(tokens, 2)
+    b = F.try_element_at(tokens, F.lit(2))
     b0 = F.substring(b, 1, 1)
     fixed = F.when(n == 0, F.lit(None)).when(
         three, F.array(F.concat(a0, z), F.concat(a0, b0, z), F.concat(a, b, z))
@@ -113,7 +113,7 @@ def _blocks(rows: DataFrame) -> DataFrame:
             F.transform(F.concat("fixed", F.array("base")), lambda n: name_key(n))
         ).alias("keys"),
     )
-    edges = keyed.select(F.element_at("keys", 1).alias("a"), F.explode("keys").alias("b")).distinct()
+    edges = keyed.select(F.try_element_at("keys", F.lit(1)).alias("a"), F.explode("keys").alias("b")).distinct()
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     label = cut(both.groupBy("a").agg(F.min("b").alias("label")).withColumnRenamed("a", "key"))
     while True:
@@ -172,7 +172,7 @@ def allocate_in_order(rows: DataFrame, registry: DataFrame, unchecked_last: bool
     """
     keyed, label = _blocks(rows)
     blocked = keyed.join(
-        label.withColumnRenamed("key", "k0"), F.element_at("keys", 1) == F.col("k0")
+        label.withColumnRenamed("key", "k0"), F.try_element_at("keys", F.lit(1)) == F.col("k0")
     ).select("row_seq", F.col("label").alias("block"))
     roster = rows.join(blocked, "row_seq").select("block", "row_seq", "fixed", "base")
     # Registry names whose key belongs to no block can never collide.
