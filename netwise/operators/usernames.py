@@ -8,11 +8,12 @@ A ladder is a list of fixed rungs, optionally followed by a numbered rung
 * in order: rows are taken by ``row_seq`` and a name given to an earlier
   row is taken for later ones. Only rows that could ever want the same name
   need to see each other, so rows are split into *blocks*: every candidate
-  name maps to a key (first character, last character after dropping
-  trailing digits), which is the same for every rung of a ladder except in
-  rare ladders built from all-digit tokens; blocks are the connected groups
-  of keys. Each block is walked in order by an Arrow-batched pandas
-  function over the cogrouped roster and registry rows of that block.
+  name maps to its stem (the name without trailing digits; ``base + N``
+  has the stem of ``base``), equal names have equal stems, and blocks are
+  the connected groups of stems shared by a row's ladder. A block is the
+  set of people with overlapping ladders (same initial and surname, say),
+  not a letter range. Each block is walked in order by an Arrow-batched
+  pandas function over the cogrouped roster and registry rows of that block.
 """
 
 from __future__ import annotations
@@ -25,10 +26,8 @@ from netwise.operators.hierarchy import cut
 
 
 def name_key(name: Column) -> Column:
-    """Block key of a candidate name: its first character and the last
-    character left after dropping trailing digits."""
-    stem = F.regexp_replace(name, "[0-9]+$", "")
-    return F.concat(F.substring(name, 1, 1), F.lit("|"), F.substring(stem, -1, 1))
+    """Block key of a candidate name: the name without trailing digits."""
+    return F.regexp_replace(name, "[0-9]+$", "")
 
 
 def ladder_from_tokens(tokens: Column) -> tuple[Column, Column]:

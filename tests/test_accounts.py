@@ -162,3 +162,15 @@ def test_exact_bodies_omit_unknown_fields(spark):
     assert body == {"firstName": "Kape", "surname": "Ngo", "username": "kape", "password": "pw", "phoneNumber": "+99",
                     "organisationUnits": [{"id": "OU1"}], "dataViewOrganisationUnits": [{"id": "OU1"}],
                     "teiSearchOrganisationUnits": [{"id": "OU1"}]}
+
+
+def test_in_order_digit_tokens_cross_ladders(spark):
+    # Made-up names whose tokens are digits, so a numbered rung of one ladder
+    # equals a fixed rung of another.
+    names = ["Jo 2", "J O21", "Jo 2", "J O21", "Ann 7", "A N71", "a n7"]
+    reg_names = ["j2", "jo2", "a7"]
+    rows = ladder_rows(spark, names)
+    got = {r[0]: r[1] for r in allocate_in_order(rows, registry(spark, reg_names)).collect()}
+    model_rows = [(i, *model_ladder(n)) for i, n in enumerate(names)]
+    assert got == model_in_order(model_rows, reg_names)
+    assert len(set(got.values())) == len(names)
