@@ -93,3 +93,11 @@ def match_text(c: Column | str) -> Column:
 
 def first_char(c: Column | str) -> Column:
     return F.substring(_c(c), 1, 1)
+
+
+def column_or(df, name: str, default: str | None = None) -> Column:
+    """``df[name]`` when the column exists, else the literal ``default``.
+
+    The default applies only to an absent column; blank cells stay as they are.
+    """
+    return F.col(name) if name in df.columns else F.lit(default).cast("string")

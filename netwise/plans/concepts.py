@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netwise.functions import sqltext as q
-from netwise.functions.text import strip, strip_lower
+from netwise.functions.text import column_or, strip, strip_lower
 from netwise.operators.responses import request_rows, write_outbox
 from netwise.sources.tables import read_table
 
 EXPECTED_FIELDS = 10
 LOCALE = "en"
+# Used only when the dictionary has no such column at all.
+DEFAULT_CLASS = "Symptom"
+DEFAULT_DATATYPE = "N/A"
 
 
 def concept_body(df: DataFrame):
@@ -30,8 +33,8 @@ def concept_body(df: DataFrame):
             F.array(F.struct(
                 strip("description").alias("description"), F.lit(LOCALE).alias("locale"),
             )).alias("descriptions"),
-            strip("datatype").alias("datatype"),
-            strip("concept_class").alias("conceptClass"),
+            strip(column_or(df, "datatype", DEFAULT_DATATYPE)).alias("datatype"),
+            strip(column_or(df, "concept_class", DEFAULT_CLASS)).alias("conceptClass"),
         )
     )
 

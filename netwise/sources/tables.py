@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import ArrayType, StructType
 
-from netwise.sources.schemas import HOUSEHOLD_REGISTRATIONS, TABLES
+from netwise.sources.schemas import TABLES
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -49,30 +49,79 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/netwise/{purpose}-{uuid.uuid4().hex}"
 
 
-# Tokens the household export uses for "no value" (after stripping).
-NA_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A", "#NA"]
+# Header texts of the household export, mapped to column names.
+HOUSEHOLD_HEADERS = {
+    "Organisation unit name": "org_unit_name",
+    "Created by": "created_by",
+    "Household head name": "head_name",
+    "Household head identifier": "head_id",
+    "Household System ID": "household_id",
+    "Village Name": "village",
+    "ITN-HH-Registration - Number of household members": "members",
+    "LLIN-HR - Total Number of LLINs allocated or required (both households and schools)": "reported_nets",
+    "ITN-HH-Registration - Registration type": "registration_type",
+}
+
+# Header texts of a concept dictionary export, mapped to column names.
+CONCEPT_HEADERS = {
+    "Concept Id": "concept_id", "Name": "name", "Description": "description", "Synonyms": "synonyms",
+    "Answers": "answers", "Set Members": "set_members", "Class": "concept_class", "Datatype": "datatype",
+    "Changed By": "changed_by", "Creator": "creator",
+}
+
+
+def _rename_headers(df: DataFrame, headers: dict[str, str]) -> DataFrame:
+    return df.withColumnsRenamed({h: c for h, c in headers.items() if h in df.columns})
 
 
 def read_household_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read household export CSV files (header row, all text) with a row order.
+    """Read household export CSV files (header row, all text) into our columns.
 
-    Counts stay text; the plans parse them by rule. ``row_seq`` is taken from
-    the file name, block and position captured at the scan, before any
-    shuffle, so "first" and "last" rules keep a meaning.
+    Every value is read as text (sizes are parsed later by rule); known
+    header texts are renamed to column names and unknown columns are kept.
+    ``row_seq`` is the line's position: file name, then the order Spark read
+    the lines in, captured at the scan before any shuffle.
     """
-    text_fields = StructType(
-        [f for f in HOUSEHOLD_REGISTRATIONS.fields if f.name not in ("row_seq",)]
-    )
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", False)
-        .schema(text_fields)
+        .option("inferSchema", False)
         .csv(path)
     )
-    return raw.withColumn(
+    named = _rename_headers(raw, HOUSEHOLD_HEADERS)
+    return named.withColumn("export_file", F.col("_metadata.file_name")).withColumn(
         "row_seq", F.monotonically_increasing_id()
-    ).withColumn("source_file", F.col("_metadata.file_path"))
+    )
+
+
+def read_concept_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a concept dictionary CSV (UTF-8, header row) keeping ragged lines visible.
+
+    Lines are parsed by Spark's CSV parser from text, so each row also gets
+    ``field_count`` (fields on its source line); a count other than the
+    header's means an unquoted comma shifted the later fields, and the
+    concept job rejects such rows. Blank cells stay "" and "N/A" is a value.
+    Absent columns are added as null. Quoted fields may hold commas but not
+    line breaks.
+    """
+    lines = spark.read.option("wholetext", False).text(path).withColumn(
+        "file", F.col("_metadata.file_name")
+    ).withColumn("pos", F.monotonically_increasing_id())
+    header = lines.orderBy("pos").first()["value"]
+    names = [n.strip() for n in header.split(",")]
+    body = lines.where(F.col("value") != header)
+    fields = F.from_csv(F.col("value"), ", ".join(f"`c{i}` STRING" for i in range(len(names) + 4)),
+                        {"escape": '"', "mode": "PERMISSIVE"})
+    parsed = body.select("pos", "value", fields.alias("f"))
+    out = parsed.select(
+        F.col("pos").alias("row_seq"),
+        *[F.coalesce(F.col(f"f.c{i}"), F.lit("")).alias(CONCEPT_HEADERS.get(n, n)) for i, n in enumerate(names)],
+        F.size(F.split(F.regexp_replace("value", '"([^"]|"")*"', ""), ",", -1)).cast("int").alias("field_count"),
+    )
+    for col in CONCEPT_HEADERS.values():
+        if col not in out.columns:
+            out = out.withColumn(col, F.lit(None).cast("string"))
+    return out
 
 
 def latest_file(spark: SparkSession, folder: str, pattern: str = "*.csv") -> str:

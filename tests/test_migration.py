@@ -90,3 +90,9 @@ def test_catalogue_merge_is_idempotent(spark, small_dir, scratch):
 def test_rejects_match_sql(spark, request, which, mod, name, sql):
     d = request.getfixturevalue(which)
     assert_same(getattr(mod, name)(spark, d), d, getattr(mod, sql))
+
+
+def test_concept_defaults_only_for_absent_columns(spark):
+    rows = spark.createDataFrame([(1, "Itch", "x", 10)], "row_seq bigint, name string, description string, field_count int")
+    body = json.loads(cc.concept_requests(rows).first()["body"])
+    assert body["datatype"] == "N/A" and body["conceptClass"] == "Symptom"
