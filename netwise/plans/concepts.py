@@ -48,7 +48,7 @@ def concept_requests(concepts: DataFrame) -> DataFrame:
     )
 
 
-def concept_rejects(concepts: DataFrame) -> DataFrame:
+def shifted_rows(concepts: DataFrame) -> DataFrame:
     """Rejected rows with their reason."""
     return concepts.where(F.col("field_count") != EXPECTED_FIELDS).select(
         "row_seq",
@@ -146,9 +146,9 @@ GROUP BY 1
 """
 
 
-def concept_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def concept_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Concept rows rejected because an unquoted comma shifted their fields."""
-    return concept_rejects(read_table(spark, source_dir, "concept_rows"))
+    return shifted_rows(read_table(spark, source_dir, "concept_rows"))
 
 
 CONCEPT_REJECTS_SQL = """

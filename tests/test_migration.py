@@ -85,7 +85,7 @@ def test_catalogue_merge_is_idempotent(spark, small_dir, scratch):
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("mod,name,sql", [
     (lo, "location_rejects", "LOCATION_REJECTS_SQL"),
-    (cc, "concept_rejects_job", "CONCEPT_REJECTS_SQL"),
+    (cc, "concept_rejects", "CONCEPT_REJECTS_SQL"),
 ])
 def test_rejects_match_sql(spark, request, which, mod, name, sql):
     d = request.getfixturevalue(which)
