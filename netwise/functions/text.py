@@ -101,3 +101,9 @@ def column_or(df, name: str, default: str | None = None) -> Column:
     The default applies only to an absent column; blank cells stay as they are.
     """
     return F.col(name) if name in df.columns else F.lit(default).cast("string")
+
+
+def fill_defaults(df, mapping: dict):
+    """``na.fill`` over only the columns the frame has (a missing one is not an error)."""
+    present = {k: v for k, v in mapping.items() if k in df.columns}
+    return df.na.fill(present) if present else df

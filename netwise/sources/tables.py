@@ -124,6 +124,45 @@ def read_concept_csv(spark: SparkSession, path: str) -> DataFrame:
     return out
 
 
+# Header texts of the two roster layouts, mapped to column names.
+ROSTER_HEADERS = {
+    "staff_roster": {
+        "User Full Name": "full_name", "orgUnitName": "org_unit_name", "userRole": "user_role",
+        "userGroup": "user_group", "Email": "email", "Phone Number": "phone_number",
+    },
+    "roster_levels": {
+        "firstName": "first_name", "surname": "surname", "Level 1": "level_1", "Level 2": "level_2",
+        "Level 3": "level_3", "Level 4": "level_4", "Level 5": "level_5", "email": "email",
+        "phoneNumber": "phone_number", "userRoleID": "user_role_id", "userGroupID": "user_group_name",
+    },
+}
+
+
+def read_roster(spark: SparkSession, path: str, layout: str = "staff_roster", district: str | None = None) -> DataFrame:
+    """Read a roster export (CSV with a header row, or Parquet) in one of two layouts.
+
+    Header texts are renamed to column names at the boundary (the layouts
+    differ only in case for some names, which would otherwise clash), every
+    value is text, ``row_seq`` is the line order and ``district`` is a
+    column (a roster file per district gets it from the argument).
+    """
+    if path.endswith(".parquet"):
+        df = spark.read.parquet(path)
+    else:
+        df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    df = _rename_headers(df, ROSTER_HEADERS[layout])
+    wanted = [f.name for f in TABLES[layout].fields if f.name not in ("row_seq", "district")]
+    cols = [F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string").alias(c) for c in wanted]
+    if "row_seq" in df.columns:
+        seq = F.col("row_seq").cast("bigint")
+    else:
+        seq = F.monotonically_increasing_id()
+    extra = []
+    if layout == "staff_roster":
+        extra = [F.coalesce(F.col("district") if "district" in df.columns else F.lit(None), F.lit(district)).cast("string").alias("district")]
+    return df.select(seq.alias("row_seq"), *extra, *cols)
+
+
 def latest_file(spark: SparkSession, folder: str, pattern: str = "*.csv") -> str:
     """Path of the newest file in ``folder`` matching ``pattern``.
 

@@ -56,3 +56,25 @@ def test_latest_file_and_envelope(spark, scratch):
     schema = StructType([StructField("id", StringType()), StructField("name", StringType())])
     got = [tuple(r) for r in tb.read_envelope(spark, env, "organisationUnits", schema).orderBy("row_seq").collect()]
     assert got == [(0, "u2", "B"), (1, "u1", "A")]
+
+
+def test_read_roster_layouts(spark, scratch):
+    path = os.path.join(scratch, "roster.csv")
+    # Made-up roster lines in the name-matching layout.
+    with open(path, "w") as f:
+        f.write("User Full Name,orgUnitName,Email,Phone Number\n")
+        f.write("Grace Tembo,Hill (Clinic A),g@example.org,\n")
+        f.write("  John  Banda ,Lake,,99123456789.0\n")
+    df = tb.read_roster(spark, path, "staff_roster", district="East")
+    rows = df.orderBy("row_seq").collect()
+    assert [r["full_name"] for r in rows] == ["Grace Tembo", "  John  Banda "]
+    assert {r["district"] for r in rows} == {"East"} and rows[0]["user_role"] is None
+    assert df.columns == ["row_seq", "district", "full_name", "org_unit_name", "user_role", "user_group", "email", "phone_number"]
+
+
+def test_fill_defaults_skips_absent_columns(spark):
+    from netwise.functions.text import fill_defaults
+
+    df = spark.createDataFrame([(None, None)], "household_id string, members bigint")
+    got = fill_defaults(df, {"household_id": "MISSING_ID", "members": 0, "village": "Unspecified"}).first()
+    assert tuple(got) == ("MISSING_ID", 0)
