@@ -48,7 +48,7 @@ def _merge_append(spark: SparkSession, rows: DataFrame, path: str) -> int:
     rows = rows.checkpoint(eager=True)
     n = rows.count()
     if n:
-        rows.write.mode("append").partitionBy("export_date").parquet(path)
+        rows.hint("rebalance", "export_date").write.mode("append").partitionBy("export_date").parquet(path)
     return n
 
 
