@@ -19,6 +19,7 @@ from netwise.operators.hierarchy import ancestry, cut, latest_units, with_parent
 from netwise.operators.responses import created_uuid, latest_attempts, request_rows, write_outbox
 from netwise.sources.tables import read_table
 
+# Description of a migrated location: this prefix and the source unit id.
 DESCRIPTION_PREFIX = "DHIS2 ID: "
 
 
