@@ -214,7 +214,7 @@ def size_quantiles(households: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def member_changes(households: DataFrame) -> DataFrame:
     ev = events_once(households).where(F.col("household_id").isNotNull()).select(
-        "household_id", "row_seq", parse_count("members").alias("m")
+        "household_id", "row_seq", "event_uid", parse_count("members").alias("m")
     )
     return (
         ev.groupBy("household_id")
@@ -223,7 +223,7 @@ def member_changes(households: DataFrame) -> DataFrame:
             F.min("m").alias("min_members"),
             F.max("m").alias("max_members"),
             F.count_distinct("m").alias("sizes"),
-            F.max_by("m", "row_seq").alias("latest_members"),
+            F.max_by("m", F.struct("row_seq", "event_uid")).alias("latest_members"),
         )
         .where(F.col("sizes") >= 2)
         .drop("sizes")
@@ -426,8 +426,8 @@ FROM (SELECT *, {_PC} AS m FROM {_EV}) GROUP BY 1, 2
 
 HOUSEHOLD_MEMBER_CHANGES_SQL = f"""
 SELECT household_id, count(*) AS events, min(m) AS min_members, max(m) AS max_members,
-       (list(m ORDER BY row_seq DESC))[1] AS latest_members
-FROM (SELECT household_id, row_seq, {_PC} AS m FROM {_EV} WHERE household_id IS NOT NULL)
+       (list(m ORDER BY row_seq DESC, event_uid DESC))[1] AS latest_members
+FROM (SELECT household_id, row_seq, event_uid, {_PC} AS m FROM {_EV} WHERE household_id IS NOT NULL)
 GROUP BY household_id HAVING count(DISTINCT m) >= 2
 """
 
