@@ -78,3 +78,10 @@ def test_fill_defaults_skips_absent_columns(spark):
     df = spark.createDataFrame([(None, None)], "household_id string, members bigint")
     got = fill_defaults(df, {"household_id": "MISSING_ID", "members": 0, "village": "Unspecified"}).first()
     assert tuple(got) == ("MISSING_ID", 0)
+
+
+def test_shared_dir_follows_session_setting(spark):
+    base = spark.conf.get("spark.checkpoint.dir")
+    a, b = tb.shared_dir(spark, "probe"), tb.shared_dir(spark, "probe")
+    assert a.startswith(base.rstrip("/") + "/netwise/probe-") and a != b
+    assert spark.sparkContext.getCheckpointDir() is not None
