@@ -66,10 +66,10 @@ SPELLINGS = {"licence": "license", "version": "v", "sublicence": "sublicense", "
 
 def canonical_lines(text: Column) -> Column:
     """Lines of a text in canonical form, without empty lines and copyright lines."""
-    safe = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+    safe = F.lower(text)
     for word, same in SPELLINGS.items():
         safe = F.replace(safe, F.lit(word), F.lit(same))
-    safe = F.replace(F.replace(safe, F.lit(" the "), F.lit(" ")), F.lit(" v "), F.lit(" "))
+    safe = F.regexp_replace(F.regexp_replace(safe, r"\b(the|v)\b", " "), r"[^\p{L}\p{N}\n]+", " ")
     lines = F.transform(F.split(safe, "\n"), lambda line: F.trim(line))
     return F.filter(lines, lambda x: (x != "") & ~x.rlike(r"^(c |copyright( c)? )?(\d{4} .*|all rights reserved)$|^copyright( c)? .*$"))
 
