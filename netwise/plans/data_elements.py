@@ -58,20 +58,30 @@ def current_definitions(docs: DataFrame) -> DataFrame:
 
 
 def merge_catalogue(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Merge documents into the element catalogue table at ``table_dir``.
+    """Merge documents into the catalogue at ``table_dir``, which holds one row per element id.
 
-    The table holds element rows keyed by (doc_uid, position); documents
-    already in it are skipped, so a rerun adds nothing. The append is
-    committed as a whole by Spark's output committer, so a stop mid-write
-    leaves the previous table. The current definition per id is derived from
-    the table: a row is replaced only by a newer export.
+    A row is replaced only by a newer definition. Each merge writes the whole
+    catalogue as its next version, so a stop leaves the previous one. Every
+    row keeps how often each document lists the element: merging a document
+    again changes nothing.
     """
-    stored = read_if_exists(spark, table_dir)
-    new_docs = docs
+    place = F.struct("exported_at", "doc_uid", "position")
+    value = F.struct("name", "value_type", "aggregation_type", "category_combo_id", "doc_uid", "exported_at")
+    rows = catalogue(docs).where(F.col("id").isNotNull()).groupBy("id", "doc_uid").agg(
+        F.max(place).alias("place"), F.max_by(value, place).alias("current"), F.count("*").alias("listed")
+    ).select("id", "place", "current", F.struct(F.col("doc_uid").alias("doc"), "listed").alias("in_doc"))
+    stored, version = read_if_exists(spark, table_dir), 0
     if stored is not None:
-        new_docs = docs.join(stored.select("doc_uid").distinct(), "doc_uid", "left_anti")
-    catalogue(new_docs).write.mode("append").parquet(table_dir)
-    return definitions(spark.read.parquet(table_dir))
+        version = stored.agg(F.max("version")).first()[0]
+        old = stored.where(F.col("version") == version)
+        rows = rows.union(old.select("id", "place", "current", F.explode("in_docs")))
+        version += 1
+    merged = rows.groupBy("id").agg(
+        F.max("place").alias("place"), F.max_by("current", "place").alias("current"), F.collect_set("in_doc").alias("in_docs")
+    )
+    merged.write.parquet(f"{table_dir}/version={version}")
+    total = F.aggregate("in_docs", F.lit(0).cast("bigint"), lambda n, d: n + d["listed"])
+    return spark.read.parquet(table_dir).where(F.col("version") == version).select("id", "current.*", total.alias("versions"))
 
 
 def issues(docs: DataFrame) -> DataFrame:

@@ -27,8 +27,17 @@ def events_once(households: DataFrame) -> DataFrame:
 
 
 def lag_micros(start: str = "created_at", end: str = "stored_at"):
-    """Microseconds from capture on the device to receipt on the server."""
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
+    """Microseconds from capture on the device to receipt on the server.
+
+    Taken from the clock times themselves, so the session's time zone and its
+    clock changes play no part.
+    """
+    def clock(col: str) -> F.Column:
+        second = (F.date_part(F.lit("SECOND"), F.col(col)) * 1_000_000).cast("bigint")
+        return (F.hour(col) * 3600 + F.minute(col) * 60).cast("bigint") * 1_000_000 + second
+
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint")
+    return days * DAY_MICROS + clock(end) - clock(start)
 
 
 def size_band(members) -> F.Column:

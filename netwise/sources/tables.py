@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import ArrayType, StructType
@@ -23,8 +23,16 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read a campaign table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(source_dir, name))
+    """Read a campaign table with its declared schema.
+
+    Raises ``ValueError`` naming every declared column the files lack.
+    """
+    path = table_path(source_dir, name)
+    found = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [f.name for f in TABLES[name].fields if f.name.lower() not in found]
+    if missing:
+        raise ValueError(f"{name} lacks columns: {', '.join(missing)}")
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
@@ -49,6 +57,12 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/netwise/{purpose}-{uuid.uuid4().hex}"
 
 
+# Texts that stand for a missing value in exported CSV files.
+MISSING = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 # Header texts of the household export, mapped to column names.
 HOUSEHOLD_HEADERS = {
     "Organisation unit name": "org_unit_name",
@@ -79,8 +93,9 @@ def read_household_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Every value is read as text (sizes are parsed later by rule); known
     header texts are renamed to column names and unknown columns are kept.
-    ``row_seq`` is the line's position: file name, then the order Spark read
-    the lines in, captured at the scan before any shuffle.
+    Tokens that stand for a missing value (see ``MISSING``) become null in
+    every column. ``row_seq`` is the line's position over all files by name,
+    and ``event_uid`` names that line where the files carry no event id.
     """
     raw = (
         spark.read.option("header", True)
@@ -89,9 +104,17 @@ def read_household_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     named = _rename_headers(raw, HOUSEHOLD_HEADERS)
-    return named.withColumn("export_file", F.col("_metadata.file_name")).withColumn(
-        "row_seq", F.monotonically_increasing_id()
-    )
+    named = named.drop("export_file", "row_seq")
+    typed = named.select(*[F.when(~F.col(f"`{c}`").isin(*MISSING), F.col(f"`{c}`")).alias(c) for c in named.columns],
+                         F.col("_metadata.file_name").alias("export_file"), F.col("_metadata.file_block_start").alias("_start"),
+                         F.monotonically_increasing_id().alias("_read"))
+    # Lines are numbered within each split; splits follow by file name and offset.
+    splits = typed.groupBy("export_file", "_start").agg(F.min("_read").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy(F.lit(0)).orderBy("export_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    seq = F.col("_before") + F.col("_read") - F.col("_first")
+    event = [] if "event_uid" in named.columns else [F.concat_ws(":", "export_file", seq).alias("event_uid")]
+    return typed.join(splits, ["export_file", "_start"]).select(*named.columns, "export_file", seq.alias("row_seq"), *event)
 
 
 def read_concept_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -116,7 +139,7 @@ def read_concept_csv(spark: SparkSession, path: str) -> DataFrame:
     out = parsed.select(
         F.col("pos").alias("row_seq"),
         *[F.coalesce(F.col(f"f.c{i}"), F.lit("")).alias(CONCEPT_HEADERS.get(n, n)) for i, n in enumerate(names)],
-        F.size(F.split(F.regexp_replace("value", '"([^"]|"")*"', ""), ",", -1)).cast("int").alias("field_count"),
+        F.size(F.split(F.regexp_replace("value", '"[^"]*"', ""), ",", -1)).cast("int").alias("field_count"),
     )
     for col in CONCEPT_HEADERS.values():
         if col not in out.columns:
@@ -201,5 +224,7 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         df = reader.parquet(path)
         df.schema  # resolves the listing
         return df
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None

@@ -1,10 +1,11 @@
 """Structured Streaming jobs over household registration exports.
 
 Export files land in a folder; the stream picks them up oldest first
-(``maxFilesPerTrigger`` bounds a micro-batch). Every job deduplicates events
-with ``dropDuplicatesWithinWatermark`` on ``event_uid``: a repeated line is
-an identical copy, so its server receipt time is the same and the dedup
-state only has to live for the watermark delay on that time.
+(``maxFilesPerTrigger`` bounds a micro-batch). Every job first appends the
+batch's new events to a bronze table: a repeated line is an identical copy
+with the same server receipt time, so only the stored events of the batch's
+receipt days need to be compared. No line is dropped for arriving late, and
+summaries are built from the events a batch added.
 
 Sinks are ``foreachBatch`` functions that are idempotent per batch id: each
 batch writes its own partition (``batch_id=N``) with dynamic partition
@@ -21,38 +22,41 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from netwise.functions import sqltext as _q
 from netwise.functions.counts import bales, loose, members_or_zero, nets_required
 from netwise.functions.text import facility_name
 from netwise.plans.facility import MISSING_ID
 from netwise.sources.schemas import HOUSEHOLD_REGISTRATIONS
-from netwise.sources.tables import read_if_exists, shared_dir
+from netwise.plans.registrations import lag_micros
+from netwise.sources.tables import read_if_exists, shared_dir, table_path
 
-DEDUP_DELAY = "48 hours"
 LATE_HOURS = 48
 
 BRONZE_COLUMNS = ["event_uid", "row_seq", "household_id", "org_unit_name", "created_by", "members", "stored_at"]
-
-
-def registration_stream(
-    spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int = 1
-) -> DataFrame:
-    """Registration lines of the export files in ``folder`` as a stream."""
+BRONZE_SCHEMA = StructType([
+    *[f for f in HOUSEHOLD_REGISTRATIONS.fields if f.name in (*BRONZE_COLUMNS, "created_at")],
+    StructField("stored_date", DateType()), StructField("batch_id", IntegerType()),
+])
+SUMMARY_SCHEMA = (
+    "health_facility string, households bigint, total_population bigint, unallocated_households bigint, "
+    "total_itns_required bigint, bales_required bigint, loose_nets bigint"
+)
+PAIRS_SCHEMA = "health_facility string, household_id string, batch_id int"
+DELTAS_SCHEMA = (
+    "health_facility string, total_population bigint, unallocated_households bigint, total_itns_required bigint, "
+    "households bigint, batch_id int"
+)
+HOURLY_SCHEMA = "window_start timestamp_ntz, health_facility string, registrations bigint, batch_id int"
+
+
+def registration_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """Registration lines of the export files at ``path`` (a file, folder or glob) as a stream."""
     return (
         spark.readStream.schema(HOUSEHOLD_REGISTRATIONS)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
-
-
-def events_once(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each event once; dedup state is kept for ``delay`` of server time."""
-    return (
-        lines.withColumn("_received", F.col("stored_at").cast("timestamp"))
-        .withWatermark("_received", delay)
-        .dropDuplicatesWithinWatermark(["event_uid"])
+        .parquet(path)
     )
 
 
@@ -88,26 +92,36 @@ class StreamDirs:
 
 
 def bronze_sink(tables: str):
-    """foreachBatch sink appending each new event once to ``tables/bronze``.
-
-    Copies share their receipt day, so the cross-batch check only reads the
-    bronze partitions of the days in the batch.
-    """
+    """foreachBatch sink appending each new event once to ``tables/bronze``."""
     path = f"{tables}/bronze"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*BRONZE_COLUMNS).withColumn("stored_date", F.to_date("stored_at"))
-        earlier = _earlier(spark, path, batch_id)
+        rows = batch.select(*BRONZE_COLUMNS, "created_at").distinct().withColumn("stored_date", F.to_date("stored_at"))
+        earlier = _earlier(batch.sparkSession, path, batch_id)
         if earlier is not None:
-            rows = rows.join(earlier.select("stored_date", "event_uid"), ["stored_date", "event_uid"], "left_anti")
+            first, last = rows.agg(F.min("stored_date"), F.max("stored_date")).first()
+            if first is None:
+                return
+            seen = earlier.where(F.col("stored_date").between(first, last)).select("stored_date", "event_uid")
+            rows = rows.join(seen, ["stored_date", "event_uid"], "left_anti")
         _write_batch(rows, path, batch_id, "stored_date")
 
     return sink
 
 
+def _added(spark: SparkSession, tables: str, batch_id: int) -> DataFrame:
+    """The events a batch added to the bronze table."""
+    return _table(spark, f"{tables}/bronze", BRONZE_SCHEMA).where(F.col("batch_id") == batch_id)
+
+
+def _table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path``, without rows when no batch has written it."""
+    stored = read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def start_bronze(lines: DataFrame, dirs: StreamDirs, available_now: bool = True) -> StreamingQuery:
-    w = events_once(lines).writeStream.foreachBatch(bronze_sink(dirs.tables)).option(
+    w = lines.writeStream.foreachBatch(bronze_sink(dirs.tables)).option(
         "checkpointLocation", f"{dirs.checkpoint}/bronze"
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -115,7 +129,7 @@ def start_bronze(lines: DataFrame, dirs: StreamDirs, available_now: bool = True)
 
 
 def read_bronze(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
-    return spark.read.parquet(f"{dirs.tables}/bronze").select(*BRONZE_COLUMNS)
+    return _table(spark, f"{dirs.tables}/bronze", BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
 
 
 # --- facility summary ----------------------------------------------------------
@@ -131,9 +145,12 @@ def facility_sink(tables: str):
     """
     pairs_path, deltas_path, summary_path = f"{tables}/pairs", f"{tables}/deltas", f"{tables}/summary"
 
+    bronze = bronze_sink(tables)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ev = batch.select(
+        bronze(batch, batch_id)
+        ev = _added(spark, tables, batch_id).select(
             facility_name("org_unit_name").alias("health_facility"),
             F.coalesce("household_id", F.lit(MISSING_ID)).alias("household_id"),
             members_or_zero("members").alias("m"),
@@ -144,7 +161,7 @@ def facility_sink(tables: str):
             pairs = pairs.join(earlier.select("health_facility", "household_id"),
                                ["health_facility", "household_id"], "left_anti")
         _write_batch(pairs, pairs_path, batch_id)
-        new_pairs = spark.read.parquet(pairs_path).where(F.col("batch_id") == batch_id)
+        new_pairs = _table(spark, pairs_path, PAIRS_SCHEMA).where(F.col("batch_id") == batch_id)
         sums = ev.groupBy("health_facility").agg(
             F.sum("m").alias("total_population"),
             F.count_if(F.col("m") <= 0).alias("unallocated_households"),
@@ -153,7 +170,7 @@ def facility_sink(tables: str):
         households = new_pairs.groupBy("health_facility").agg(F.count("*").alias("households"))
         delta = sums.join(households, "health_facility", "full_outer").na.fill(0)
         _write_batch(delta, deltas_path, batch_id)
-        summary = spark.read.parquet(deltas_path).groupBy("health_facility").agg(
+        summary = _table(spark, deltas_path, DELTAS_SCHEMA).groupBy("health_facility").agg(
             *[F.sum(c).cast("bigint").alias(c) for c in
               ["households", "total_population", "unallocated_households", "total_itns_required"]]
         )
@@ -161,13 +178,13 @@ def facility_sink(tables: str):
             "health_facility", "households", "total_population", "unallocated_households",
             "total_itns_required", bales("total_itns_required").alias("bales_required"),
             loose("total_itns_required").alias("loose_nets"),
-        ).coalesce(1).write.mode("overwrite").parquet(summary_path)
+        ).write.mode("overwrite").parquet(summary_path)
 
     return sink
 
 
 def start_facility_summary(lines: DataFrame, dirs: StreamDirs, available_now: bool = True) -> StreamingQuery:
-    w = events_once(lines).writeStream.foreachBatch(facility_sink(dirs.tables)).option(
+    w = lines.writeStream.foreachBatch(facility_sink(dirs.tables)).option(
         "checkpointLocation", f"{dirs.checkpoint}/facility"
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -181,11 +198,15 @@ def hourly_sink(tables: str, late_hours: int = LATE_HOURS):
     """foreachBatch sink adding the batch's hourly counts per facility."""
     deltas_path = f"{tables}/hourly_deltas"
 
+    bronze = bronze_sink(tables)
+    # Taking the minutes off leaves the device's clock time, whatever the session's zone.
+    past = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("created_at"), F.date_part(F.lit("SECOND"), "created_at"))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        lag = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("stored_at"))
-        kept = batch.where(lag <= F.lit(late_hours * 3600 * 1_000_000))
+        bronze(batch, batch_id)
+        kept = _added(batch.sparkSession, tables, batch_id).where(lag_micros() <= F.lit(late_hours * 3600 * 1_000_000))
         counts = kept.groupBy(
-            F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("window_start"),
+            (F.col("created_at") - past).alias("window_start"),
             facility_name("org_unit_name").alias("health_facility"),
         ).agg(F.count("*").alias("registrations"))
         _write_batch(counts, deltas_path, batch_id)
@@ -194,7 +215,7 @@ def hourly_sink(tables: str, late_hours: int = LATE_HOURS):
 
 
 def start_hourly(lines: DataFrame, dirs: StreamDirs, available_now: bool = True) -> StreamingQuery:
-    w = events_once(lines).writeStream.foreachBatch(hourly_sink(dirs.tables)).option(
+    w = lines.writeStream.foreachBatch(hourly_sink(dirs.tables)).option(
         "checkpointLocation", f"{dirs.checkpoint}/hourly"
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -203,7 +224,7 @@ def start_hourly(lines: DataFrame, dirs: StreamDirs, available_now: bool = True)
 
 def read_hourly(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
     return (
-        spark.read.parquet(f"{dirs.tables}/hourly_deltas")
+        _table(spark, f"{dirs.tables}/hourly_deltas", HOURLY_SCHEMA)
         .groupBy("window_start", "health_facility")
         .agg(F.sum("registrations").cast("bigint").alias("registrations"))
     )
@@ -214,7 +235,9 @@ def read_hourly(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
 
 def _run(spark: SparkSession, source_dir: str, purpose: str, start) -> StreamDirs:
     dirs = StreamDirs.fresh(spark, purpose)
-    lines = registration_stream(spark, source_dir, "household_registrations.parquet")
+    # As a glob, the path may be one file as well as a folder of files.
+    path = table_path(source_dir, "household_registrations")
+    lines = registration_stream(spark, f"{path[:-1]}[{path[-1]}]")
     start(lines, dirs).awaitTermination()
     return dirs
 
@@ -227,7 +250,7 @@ def registration_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame
 def facility_plan_streaming(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facility nets summary maintained by a stream, each event counted once."""
     dirs = _run(spark, source_dir, "facility-stream", start_facility_summary)
-    return spark.read.parquet(f"{dirs.tables}/summary")
+    return _table(spark, f"{dirs.tables}/summary", SUMMARY_SCHEMA)
 
 
 def hourly_registrations_by_facility(spark: SparkSession, source_dir: str) -> DataFrame:

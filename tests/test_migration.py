@@ -80,6 +80,10 @@ def test_catalogue_merge_is_idempotent(spark, small_dir, scratch):
     again = sorted(map(tuple, de.merge_catalogue(spark, docs, table).collect()))
     assert first == again
     assert first == sorted(map(tuple, de.current_definitions(docs).collect()))
+    late = sorted(r[0] for r in docs.select("doc_uid").collect())[::2]
+    parts = f"{scratch}/parts"
+    de.merge_catalogue(spark, docs.where(docs.doc_uid.isin(late)), parts)
+    assert first == sorted(map(tuple, de.merge_catalogue(spark, docs.where(~docs.doc_uid.isin(late)), parts).collect()))
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])

@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from netwise.plans import concepts as cc
+from netwise.plans import catchment as ca
 from netwise.plans import facility as fp
 from netwise.sources import tables as tb
 
@@ -20,6 +21,22 @@ def test_household_csv_round_trip(spark, small_dir, scratch):
     assert got == want
 
 
+def test_household_csv_without_event_ids_feeds_both_plans(spark, scratch):
+    """Made-up export lines: the second file's registration of a household is its last."""
+    head = "Organisation unit name,Created by,Household System ID,ITN-HH-Registration - Number of household members\n"
+    for name, lines in (("a.csv", "North (Clinic),\"Phiri, Ann (aphiri)\",HH_1,3\nNorth (Clinic),\"Phiri, Ann (aphiri)\",NA,2\n"),
+                        ("b.csv", "North (Clinic),\"Phiri, Ann (aphiri)\",HH_1,7\n")):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(head + lines)
+    read = tb.read_household_csv(spark, scratch)
+    assert [(r["row_seq"], r["household_id"], r["members"]) for r in read.orderBy("row_seq").collect()] == [
+        (0, "HH_1", "3"), (1, None, "2"), (2, "HH_1", "7"),
+    ]
+    plan = ca.catchment_summary(read).collect()
+    assert len(plan) == 1 and (plan[0]["households"], plan[0]["total_household_members"]) == (2, 9)
+    assert fp.facility_detail(read).count() == 3
+
+
 def test_concept_csv_ragged_lines(spark, scratch):
     path = os.path.join(scratch, "concepts.csv")
     # Made-up dictionary lines; the third has an unquoted comma in its description.

@@ -30,10 +30,10 @@ def test_stream_restart_counts_each_event_once(spark, small_dir, scratch):
     first, second = files[: len(files) // 2], files[len(files) // 2:]
     hh.where(hh.export_file.isin(first)).coalesce(1).write.parquet(f"{landing}/part1")
     dirs = st.StreamDirs(f"{scratch}/ck", f"{scratch}/tables")
-    st.start_facility_summary(st.registration_stream(spark, f"{landing}/*", "*.parquet"), dirs).awaitTermination()
+    st.start_facility_summary(st.registration_stream(spark, f"{landing}/*"), dirs).awaitTermination()
     # Re-delivered copies of the first export arrive with the second one.
     hh.where(hh.export_file.isin(second) | hh.export_file.isin(first[-1:])).coalesce(1).write.parquet(f"{landing}/part2")
-    st.start_facility_summary(st.registration_stream(spark, f"{landing}/*", "*.parquet"), dirs).awaitTermination()
+    st.start_facility_summary(st.registration_stream(spark, f"{landing}/*"), dirs).awaitTermination()
     got = spark.read.parquet(f"{dirs.tables}/summary")
     assert_same(got, small_dir, st.FACILITY_PLAN_STREAMING_SQL)
 
@@ -46,3 +46,24 @@ def test_ingest_rerun_adds_nothing(spark, small_dir, scratch):
     assert ig.load_exports(spark, lines, table, quarantine) == (0, 0)
     assert spark.read.parquet(table).count() == lines.select("event_uid").distinct().count()
     assert spark.read.parquet(quarantine).where("members_text IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("registration_stream_dedup", "REGISTRATION_STREAM_DEDUP_SQL"),
+    ("facility_plan_streaming", "FACILITY_PLAN_STREAMING_SQL"),
+    ("hourly_registrations_by_facility", "HOURLY_REGISTRATIONS_BY_FACILITY_SQL"),
+])
+def test_streams_lose_nothing_from_files_out_of_order(spark, small_dir, scratch, name, sql):
+    """The table is a folder of part files in no order of receipt; one part comes twice."""
+    hh = spark.read.parquet(f"{small_dir}/household_registrations.parquet")
+    path = f"{scratch}/household_registrations.parquet"
+    hh.repartition(4, "household_id").write.parquet(path)
+    hh.where("row_seq % 5 = 0").coalesce(1).write.mode("append").parquet(path)
+    assert_same(getattr(st, name)(spark, scratch), small_dir, getattr(st, sql))
+
+
+def test_streams_over_an_empty_table(spark, small_dir, scratch):
+    hh = spark.read.parquet(f"{small_dir}/household_registrations.parquet")
+    hh.limit(0).write.parquet(f"{scratch}/household_registrations.parquet")
+    for job in (st.registration_stream_dedup, st.facility_plan_streaming, st.hourly_registrations_by_facility):
+        assert job(spark, scratch).count() == 0

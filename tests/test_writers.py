@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from netwise.operators import hierarchy as h
+from netwise.operators.responses import request_rows, write_outbox
 from netwise.plans import accounts as ac
 from netwise.plans import concepts as cc
 from netwise.plans import locations as lo
@@ -50,10 +51,18 @@ def test_concept_and_fuzzy_outboxes(spark, small_dir, scratch):
     assert spark.read.json(f"{scratch}/users").count() == req.where("status = 'ready'").count()
 
 
-def test_resend_wave_never_resends_successes(spark, small_dir, scratch):
+def test_resend_wave_has_bodies_and_leaves_other_requests(spark, small_dir, scratch):
+    ready = cc.concept_requests(read_table(spark, small_dir, "concept_rows")).where("status = 'ready'")
+    requests = request_rows(ready, "concept_rows", F.col("row_seq"), F.col("body"))
+    write_outbox(requests, f"{scratch}/out")
+    other = spark.createDataFrame([("staff_roster:1", "staff_roster", 0, "{}")], requests.schema)
+    write_outbox(other, f"{scratch}/out")
     resend = rq.provisioning_resume(spark, small_dir)
-    rq.write_resend_wave(resend, f"{scratch}/resend", 3)
-    back = spark.read.json(f"{scratch}/resend")
-    assert back.count() == resend.count()
+    rq.write_resend_wave(resend, requests, f"{scratch}/out", 3)
+    back = spark.read.json(f"{scratch}/out")
+    assert back.where("wave = 0").count() == requests.count() + 1
+    again = back.where("wave = 3")
+    assert 0 < again.count() == requests.join(resend, "request_key", "left_semi").count()
+    assert again.where("body is null").count() == 0
     ok = rq.request_outcome_reconciliation(spark, small_dir).where("outcome = 'created'").select("request_key")
-    assert back.join(ok, "request_key").count() == 0
+    assert again.join(ok, "request_key").count() == 0
