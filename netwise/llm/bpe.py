@@ -31,9 +31,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # before it splits by itself as it does in its text. White space is Unicode's.
 BLANK = "\t-\r \x85\xa0  -     　"
 UNIT = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
-SLICE_CHARS = 4_000_000  # text encoded by one query
-SLICE_TOKENS = 1_000_000  # tokens decoded by one query
-MOST_KNOWN = 1_200_000  # units remembered by a worker
+SLICE_CHARS = 1_000_000  # text encoded by one query
+SLICE_TOKENS = 300_000  # tokens decoded by one query
+MOST_KNOWN = 300_000  # units remembered within a task
 
 # Key of a merge: left id, then right id. A pair's rank is the id it merges to;
 # ties of one rank in a piece go to the leftmost position.
@@ -71,7 +71,7 @@ class Tokenizer:
         ]
         merges = pa.table({"pair": pa.array([p for p, _ in pairs], pa.int64()), "id": pa.array([r for _, r in pairs], pa.int32())})
         vocabulary = pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "hex": [t.hex() for t in self.ranks]})
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
             self.db.register("source", table)
             self.db.execute(f"create table {name} as select * from source")
@@ -140,7 +140,7 @@ class Tokenizer:
 
 @lru_cache(maxsize=2)
 def tokenizer(rank_lines: bytes) -> Tokenizer:
-    """One per worker process, so that what it has encoded serves later tasks."""
+    """One per worker process, which keeps the merge table for later tasks."""
     return Tokenizer(rank_lines)
 
 
@@ -168,11 +168,13 @@ def _add_column(df: DataFrame, source: str, into: str, action: str, most: int, r
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = getattr(tokenizer(shared.value), action)
+        table = tokenizer(shared.value)
+        run = getattr(table, action)
         for batch in batches:
             values = batch.column(source).to_pylist()
             done = [out for part in _sliced(values, most) for out in run(part)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(done, pa.binary())], [*batch.schema.names, into])
+        table.known.clear()
 
     return df.mapInArrow(add, StructType([*df.schema.fields, StructField(into, BinaryType())]))
 

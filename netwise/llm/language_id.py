@@ -29,13 +29,13 @@ UNKNOWN = "und"
 BUCKETS = 1 << 17
 GRAMS = (1, 2, 3, 4, 5)
 LETTER = re.compile(r"[^\W\d_]")
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 2_000_000
 # The field is fitted on this many runs of words at most, each cut from a
 # labelled text chosen by a hash of its id.
 SAMPLE_TEXTS, SAMPLE_RUNS, RUN_WORDS = 4000, 12000, 50
 
 
-MOST_KNOWN = 1_000_000  # words whose evidence a worker remembers
+MOST_KNOWN = 300_000  # words whose evidence is remembered within a task
 
 
 @dataclass
@@ -43,7 +43,7 @@ class Field:
     """Weights of a fitted field: labels, per feature and label, and per pair of neighbouring labels.
 
     ``number`` and ``table`` hold the evidence of words already met, and
-    whether they have a letter, so that a worker computes it once.
+    whether they have a letter, so that a task computes it once.
     """
 
     labels: list[str]
@@ -53,9 +53,12 @@ class Field:
     table: np.ndarray | None = None
     lettered: np.ndarray | None = None
 
+    def forget(self) -> None:
+        self.number, self.table, self.lettered = {}, None, None
+
     def meet(self, words: set[str]) -> None:
         if len(self.number) > MOST_KNOWN:
-            self.number, self.table = {}, None
+            self.forget()
         new = list(words.difference(self.number))
         if not new:
             return
@@ -229,6 +232,7 @@ def identify(docs: DataFrame, field: Field | None, text: str = "text") -> DataFr
             for _, part in batch.groupby(size, sort=False):
                 lang, score = label_texts(model.value, part[text].fillna("").tolist())
                 yield part.assign(lang_pred=lang, score=score)
+        model.value.forget()
 
     added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
     return docs.mapInPandas(run, StructType([*docs.schema.fields, *added]))
