@@ -31,9 +31,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # before it splits by itself as it does in its text. White space is Unicode's.
 BLANK = "\t-\r \x85\xa0  -     　"
 UNIT = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
-SLICE_CHARS = 1_000_000  # text encoded by one query
+SLICE_CHARS = 2_000_000  # text encoded by one query
 SLICE_TOKENS = 300_000  # tokens decoded by one query
-MOST_KNOWN = 300_000  # units remembered within a task
+MOST_KNOWN = 600_000  # units remembered within a task
 
 # Key of a merge: left id, then right id. A pair's rank is the id it merges to;
 # ties of one rank in a piece go to the leftmost position.
