@@ -31,8 +31,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with whether decoding them gives the text back."""
-    ranks = bpe.rank_file()
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
+    decoded = bpe.encode_and_decode(docs, bpe.rank_file())
     return decoded.select(
         *docs.columns, "ids", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("round_trip"),

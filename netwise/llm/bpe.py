@@ -163,20 +163,25 @@ def _sliced(items: list, most: int) -> Iterator[list]:
         yield run
 
 
-def _add_column(df: DataFrame, source: str, into: str, action: str, most: int, ranks: bytes) -> DataFrame:
-    df = df.drop(into) if into != source else df
+ENCODE, DECODE = ("encode", SLICE_CHARS), ("decode", 4 * SLICE_TOKENS)
+
+
+def _add_columns(df: DataFrame, steps: list[tuple[str, str, tuple[str, int]]], ranks: bytes) -> DataFrame:
+    """Add binary columns in one pass; a step is (source, into, what to do), and may read what one before it made."""
+    df = df.drop(*[into for _, into, _ in steps])
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = tokenizer(shared.value)
-        run = getattr(table, action)
         for batch in batches:
-            values = batch.column(source).to_pylist()
-            done = [out for part in _sliced(values, most) for out in run(part)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(done, pa.binary())], [*batch.schema.names, into])
+            for source, into, (action, most) in steps:
+                values = batch.column(source).to_pylist()
+                done = [out for part in _sliced(values, most) for out in getattr(table, action)(part)]
+                batch = pa.RecordBatch.from_arrays([*batch.columns, pa.array(done, pa.binary())], [*batch.schema.names, into])
+            yield batch
         table.known.clear()
 
-    return df.mapInArrow(add, StructType([*df.schema.fields, StructField(into, BinaryType())]))
+    return df.mapInArrow(add, StructType([*df.schema.fields, *[StructField(into, BinaryType()) for _, into, _ in steps]]))
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "ids") -> DataFrame:
@@ -185,21 +190,23 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", into: str =
     ``ranks`` is the content of a rank file. Null and empty texts have no
     tokens (empty ids). An existing column named ``into`` is replaced.
     """
-    filled = docs.withColumn(text, text_or_empty(text))
-    return _add_column(filled, text, into, "encode", SLICE_CHARS, ranks)
+    return _add_columns(docs.withColumn(text, text_or_empty(text)), [(text, into, ENCODE)], ranks)
 
 
 def decode_ids(df: DataFrame, ranks: bytes, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the bytes that a column of token ids stands for; null ids give none."""
-    filled = df.withColumn(ids, F.coalesce(F.col(ids), F.lit(b"")))
-    return _add_column(filled, ids, into, "decode", 4 * SLICE_TOKENS, ranks)
+    return _add_columns(df.withColumn(ids, F.coalesce(F.col(ids), F.lit(b""))), [(ids, into, DECODE)], ranks)
+
+
+def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """Add ids and decoded to documents, as the two functions above do one after the other, in one worker."""
+    filled = docs.withColumn("text", text_or_empty())
+    return _add_columns(filled, [("text", "ids", ENCODE), ("ids", "decoded", DECODE)], ranks)
 
 
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts of every document with digests of its ids and of the text decoded from them."""
-    ranks = rank_file()
-    encoded = encode_texts(read(spark, source_dir, "documents").select("doc_id", "text"), ranks).drop("text")
-    decoded = decode_ids(encoded, ranks)
+    decoded = encode_and_decode(read(spark, source_dir, "documents").select("doc_id", "text"), rank_file())
     return decoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
