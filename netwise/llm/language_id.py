@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-from netwise.llm.common import read, text_or_empty
+from netwise.llm.common import read, row_mark, text_or_empty
 
 UNKNOWN = "und"
 BUCKETS = 1 << 17
@@ -173,14 +173,18 @@ def fit(runs: pd.DataFrame, seed: int = 7, rounds: int = 3, batch: int = 64, rat
 def learn(labelled: DataFrame) -> Field | None:
     """Fit a field to documents (doc_id, text, lang); see the sample's bounds above."""
     texts = labelled.where("lang is not null and text is not null").select(
-        F.xxhash64("doc_id").alias("turn"), "text", F.col("lang").cast("string").alias("lang")
+        F.xxhash64("doc_id").alias("turn"), row_mark().alias("mark"), "text", F.col("lang").cast("string").alias("lang")
     )
+    # Chosen by hashes alone, so that only texts of the sample are moved.
+    chosen = texts.select("turn", "mark").distinct().orderBy("turn", "mark").limit(SAMPLE_TEXTS)
     words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"\s+", " ")), " ")
     cut = F.transform(
         F.sequence(F.lit(0), F.floor((F.size("w") - 1) / RUN_WORDS)), lambda i: F.slice("w", i.cast("int") * RUN_WORDS + 1, F.lit(RUN_WORDS))
     )
     runs = (
-        texts.orderBy("turn", "text").limit(SAMPLE_TEXTS).select("lang", words.alias("w"))
+        texts.join(F.broadcast(chosen), ["turn", "mark"], "left_semi")
+        .groupBy("turn", "mark").agg(F.min("text").alias("text"), F.min("lang").alias("lang"))
+        .select("lang", words.alias("w"))
         .select("lang", F.explode(cut).alias("words")).where(F.array_join("words", "") != "")
     )
     return fit(runs.orderBy(F.xxhash64("words"), "lang").limit(SAMPLE_RUNS).toPandas())
