@@ -1,8 +1,8 @@
 """Registration analytics over the household export.
 
 A registration line delivered twice repeats every value, so "each event once"
-is a ``dropDuplicates`` on ``event_uid``: one shuffle on a key with no hot
-values. Aggregations after it are partially aggregated map-side, so a
+is a ``distinct`` over the event id and the columns a job needs: one hashed
+shuffle without hot keys, and filters on those columns reach the scan. Aggregations after it are partially aggregated map-side, so a
 worker or facility holding a large share of lines does not pile up in one
 task. Nothing is collected to the driver; the top-ten report uses Spark's
 per-partition top-k (``orderBy().limit()``).
@@ -21,9 +21,9 @@ from netwise.sources.tables import read_table
 DAY_MICROS = 24 * 3600 * 1_000_000
 
 
-def events_once(households: DataFrame) -> DataFrame:
-    """One row per ``event_uid`` (repeated lines are identical copies)."""
-    return households.dropDuplicates(["event_uid"])
+def events_once(households: DataFrame, *columns: str) -> DataFrame:
+    """event_uid and ``columns``, one row per event (repeated lines are identical copies)."""
+    return households.select("event_uid", *columns).distinct()
 
 
 def lag_micros(start: str = "created_at", end: str = "stored_at"):
@@ -57,7 +57,7 @@ def size_band(members) -> F.Column:
 
 
 def typed_parse(households: DataFrame) -> DataFrame:
-    ev = events_once(households)
+    ev = events_once(households, "row_seq", "members", "reported_nets")
     return ev.select(
         "event_uid",
         "row_seq",
@@ -79,7 +79,7 @@ def newest_export_lines(households: DataFrame) -> DataFrame:
 
 
 def daily_by_worker(households: DataFrame) -> DataFrame:
-    ev = events_once(households).where(F.col("created_by").isNotNull())
+    ev = events_once(households, "created_by", "created_at", "household_id").where(F.col("created_by").isNotNull())
     return ev.groupBy("created_by", F.to_date("created_at").alias("day")).agg(
         F.count("*").alias("events"),
         F.count_distinct("household_id").alias("households"),
@@ -87,7 +87,7 @@ def daily_by_worker(households: DataFrame) -> DataFrame:
 
 
 def late_by_worker(households: DataFrame, hours: int = 24) -> DataFrame:
-    ev = events_once(households).withColumn("lag", lag_micros())
+    ev = events_once(households, "created_by", "created_at", "stored_at").withColumn("lag", lag_micros())
     limit = hours * 3600 * 1_000_000
     return (
         ev.groupBy("created_by")
@@ -108,7 +108,7 @@ def late_by_worker(households: DataFrame, hours: int = 24) -> DataFrame:
 
 def top_workers(households: DataFrame, k: int = 10) -> DataFrame:
     counts = (
-        events_once(households)
+        events_once(households, "created_by")
         .where(F.col("created_by").isNotNull())
         .groupBy("created_by")
         .agg(F.count("*").alias("events"))
@@ -121,20 +121,28 @@ def top_workers(households: DataFrame, k: int = 10) -> DataFrame:
 
 def export_audit(households: DataFrame, hours: int = 24) -> DataFrame:
     late = lag_micros() > hours * 3600 * 1_000_000
-    return households.groupBy("export_file").agg(
+    # By event first, so that distinct events are counted without multiplying lines.
+    events = households.groupBy("export_file", "event_uid").agg(
         F.max("exported_at").alias("exported_at"),
         F.count("*").alias("lines"),
-        F.count_distinct("event_uid").alias("events"),
-        (F.count("*") - F.count_distinct("event_uid")).alias("repeated_lines"),
-        F.count_distinct(F.when(late, F.col("event_uid"))).alias("late_events"),
-        F.min("stored_at").alias("first_stored_at"),
-        F.max("stored_at").alias("last_stored_at"),
+        F.max(late).alias("late"),
+        F.min("stored_at").alias("first"),
+        F.max("stored_at").alias("last"),
+    )
+    return events.groupBy("export_file").agg(
+        F.max("exported_at").alias("exported_at"),
+        F.sum("lines").alias("lines"),
+        F.count("event_uid").alias("events"),
+        (F.sum("lines") - F.count("event_uid")).alias("repeated_lines"),
+        F.count_if("late").alias("late_events"),
+        F.min("first").alias("first_stored_at"),
+        F.max("last").alias("last_stored_at"),
     )
 
 
 def area_overlap(households: DataFrame) -> DataFrame:
     per_worker = (
-        events_once(households)
+        events_once(households, "org_unit_name", "created_by")
         .where(F.col("created_by").isNotNull())
         .groupBy("org_unit_name", "created_by")
         .agg(F.count("*").alias("n"))
@@ -163,7 +171,7 @@ def with_plan_values(ev: DataFrame) -> DataFrame:
 
 
 def village_counts(households: DataFrame) -> DataFrame:
-    ev = with_plan_values(events_once(households))
+    ev = with_plan_values(events_once(households, "org_unit_name", "village", "household_id", "members"))
     return ev.groupBy(
         "health_facility", F.coalesce("village", F.lit("Unspecified")).alias("village")
     ).agg(
@@ -174,7 +182,7 @@ def village_counts(households: DataFrame) -> DataFrame:
 
 
 def daily_progress(households: DataFrame) -> DataFrame:
-    ev = with_plan_values(events_once(households))
+    ev = with_plan_values(events_once(households, "org_unit_name", "created_at", "members"))
     days = ev.groupBy("health_facility", F.to_date("created_at").alias("day")).agg(
         F.count("*").alias("day_events"), F.sum("nets").cast("bigint").alias("day_nets")
     )
@@ -193,7 +201,7 @@ def daily_progress(households: DataFrame) -> DataFrame:
 
 
 def size_histogram(households: DataFrame) -> DataFrame:
-    ev = events_once(households)
+    ev = events_once(households, "org_unit_name", "members")
     return ev.groupBy(
         facility_name("org_unit_name").alias("health_facility"),
         size_band(parse_count("members")).alias("size_band"),
@@ -207,7 +215,7 @@ def size_quantiles(households: DataFrame, accuracy: int = 10_000) -> DataFrame:
     most n/accuracy), so a facility with a third of all lines costs no more
     memory than a small one; an exact percentile would hold every value.
     """
-    ev = events_once(households).select(
+    ev = events_once(households, "org_unit_name", "members").select(
         facility_name("org_unit_name").alias("health_facility"),
         parse_count("members").alias("m"),
     ).where(F.col("m").isNotNull())
@@ -222,7 +230,7 @@ def size_quantiles(households: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def member_changes(households: DataFrame) -> DataFrame:
-    ev = events_once(households).where(F.col("household_id").isNotNull()).select(
+    ev = events_once(households, "household_id", "row_seq", "members").where(F.col("household_id").isNotNull()).select(
         "household_id", "row_seq", "event_uid", parse_count("members").alias("m")
     )
     return (
@@ -240,7 +248,7 @@ def member_changes(households: DataFrame) -> DataFrame:
 
 
 def households_across_workers(households: DataFrame) -> DataFrame:
-    ev = events_once(households).where(
+    ev = events_once(households, "household_id", "created_by", "org_unit_name").where(
         F.col("household_id").isNotNull() & F.col("created_by").isNotNull()
     )
     return (
@@ -255,7 +263,7 @@ def households_across_workers(households: DataFrame) -> DataFrame:
 
 
 def plan_change(households: DataFrame) -> DataFrame:
-    ev = with_plan_values(events_once(households))
+    ev = with_plan_values(events_once(households, "export_file", "exported_at", "org_unit_name", "members"))
     per_export = ev.groupBy("export_file", "health_facility").agg(
         F.max("exported_at").alias("exported_at"),
         F.count("*").alias("new_events"),

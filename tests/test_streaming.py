@@ -46,6 +46,9 @@ def test_ingest_rerun_adds_nothing(spark, small_dir, scratch):
     assert ig.load_exports(spark, lines, table, quarantine) == (0, 0)
     assert spark.read.parquet(table).count() == lines.select("event_uid").distinct().count()
     assert spark.read.parquet(quarantine).where("members_text IS NULL").count() == 0
+    newest = lines.orderBy("exported_at", ascending=False).limit(1).selectExpr("to_date(exported_at) AS export_date")
+    plan = ig.stored_between(spark.read.parquet(table), newest)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(export_date" in plan and "(export_date#" in plan.split(" >= ")[0].split("PartitionFilters")[-1]
 
 
 @pytest.mark.parametrize("name,sql", [
