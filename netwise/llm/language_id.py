@@ -248,8 +248,14 @@ def held_out(folds: int) -> Column:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts that are in no language; a missing lang is filled with the one found."""
+    """``docs`` without texts that are in no language; a missing lang is filled with the one found.
+
+    When no labelled text teaches a language, only texts without a letter are
+    dropped, and a missing lang stays null.
+    """
     field = learn(docs.select("doc_id", "text", "lang"))
+    if field is None:
+        return docs.where(text_or_empty().rlike(r"\p{L}"))
     found = identify(docs, field).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -179,6 +179,11 @@ def test_language_id(docs, rows, empty):
     assert {r["lang_pred"] for r in language_id.identify(docs, None).collect()} == {"und"}
 
 
+def test_texts_without_any_label_are_kept(spark):
+    table = spark.createDataFrame([(1, "a text", None), (2, "été", None), (3, "12 !", None), (4, None, None), (5, "", None)], "doc_id long, text string, lang string")
+    assert {tuple(r) for r in language_id.keep_identified(table).collect()} == {(1, "a text", None), (2, "été", None)}
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(1)
     evidence, moves, size = rng.standard_normal((5, 2)), rng.standard_normal((2, 2)), np.array([3, 2])
