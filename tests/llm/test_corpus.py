@@ -113,6 +113,12 @@ def test_ngram_join(docs, rows, empty, monkeypatch):
     assert ngram_join.similar_groups(empty).count() == 0
 
 
+def test_ngram_join_of_a_single_short_text(spark):
+    assert [[len(s) for s in ngram_join.shingle_sets([" ".join("abcdef"[:n])])] for n in range(7)] == [[0], [1], [1], [1], [1], [1], [2]]
+    table = spark.createDataFrame([(1, "only three words")], "doc_id long, text string")
+    assert [(r["doc_id"], r["n_shingles"], r["component_id"]) for r in ngram_join.similar_groups(table).collect()] == [(1, 1, 1)]
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((150, 16))
