@@ -137,6 +137,26 @@ def test_near_vectors(spark):
     assert near_vectors.link_vectors(table.limit(0)).count() == 0
 
 
+def test_pairs_at_the_threshold_share_a_filter():
+    """Most of a vector's length is in its first half."""
+    rng = np.random.default_rng(3)
+    one, two = rng.standard_normal((2, 3000, 64)) * np.where(np.arange(64) < 32, 1, 0.23)
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    two -= (one * two).sum(1, keepdims=True) * one
+    two = 0.901 * one + np.sqrt(1 - 0.901**2) * two / np.linalg.norm(two, axis=1, keepdims=True)
+    for rows in (20_000, 1_000_000, 10_000_000):
+        filters = near_vectors.plan_filters(rows, 64)
+        (i, f), (j, g) = near_vectors.passed(one, filters), near_vectors.passed(two, filters)
+        assert len(np.unique(np.intersect1d(i << 32 | f, j << 32 | g) >> 32)) == 3000
+
+
+def test_short_vectors_link(spark):
+    unit = np.stack([np.cos(np.arange(40)), np.sin(np.arange(40))], 1)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id bigint, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in near_vectors.link_vectors(table).collect()}
+    assert got == dict(enumerate(((unit @ unit.T >= 0.9).sum(1) - 1).tolist()))
+
+
 def test_repeats(docs, rows, empty, monkeypatch):
     monkeypatch.setattr(repeats, "INDEX_ROWS", 12)
     body, rest = F.col("body"), F.col("rest")
