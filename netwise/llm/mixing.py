@@ -16,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netwise.llm.common import WORD, read, row_mark, saved, text_or_empty
+from netwise.llm.common import WORD, narrow, read, row_mark, saved, text_or_empty
 
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 BLOCKS = 65536
 FILLERS = 3
+LONG = 1024  # a document with more than this part of its source's words is long
 
 
 def word_count(column: str = "text") -> Column:
@@ -90,7 +91,7 @@ def balance(sizes: DataFrame, targets: DataFrame, most: int = MOST_COPIES, steps
 
 def _rate(most: int) -> Column:
     """A document's rate; whole numbers are freed of rounding noise so that no copy is added to them."""
-    rate = F.least(F.lit(float(most)), F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")))
+    rate = F.least(F.lit(float(most)), F.col("scale") * F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")))
     return F.when(F.abs(rate - F.round(rate)) < 1e-6, F.round(rate)).otherwise(rate)
 
 
@@ -103,16 +104,69 @@ def _block(rank: Column) -> Column:
     return F.floor(rank / (rank + 1) * BLOCKS)
 
 
+def _place_long(rated: DataFrame, most: int) -> DataFrame:
+    """Copies of the long documents, and what they leave to the others of their source.
+
+    ``rated`` has source, source_size, target, size, luck and rate. Returns
+    per source left (words still to take), scale (by which the rates of the
+    other documents change to take them) and placed (luck, rate and copies
+    of each long document). The longest go first. Each gets its rate rounded down or
+    up, by chance and by what the ones before it took too much or too little,
+    but not so that the rest could no longer make up for it.
+    """
+    long = F.col("size") * LONG > F.col("source_size")
+    same = rated.where(long).groupBy("source", "luck").agg(F.sum("size").cast("double").alias("words"), F.max("rate").alias("rate"))
+    longest = same.groupBy(F.col("source").alias("_source")).agg(
+        F.sort_array(F.collect_list(F.struct("words", "luck", "rate")), asc=False).alias("docs"), F.sum("words").alias("long_words")
+    )  # fewer than LONG of a source
+    others = rated.groupBy("source").agg(
+        F.max("target").alias("target"), F.sum(F.when(long, 0).otherwise(F.col("size"))).alias("words"),
+        F.sum(F.when(long, 0.0).otherwise(F.col("size") * F.col("rate"))).alias("wanted"),
+    )
+
+    def place(state: Column, doc: Column) -> Column:
+        words, low = doc["words"], F.floor(doc["rate"])
+        rest = state["rest"] - words
+
+        def off(left: Column) -> Column:
+            return F.greatest(low * rest - left, left - F.ceil(doc["rate"]) * rest - most * F.col("words"), F.lit(0.0))
+
+        down = state["left"] - low * words
+        off_down, off_up = off(down), off(down - words)
+        owed = state["owed"] + (doc["rate"] - low) * words
+        up = (doc["rate"] > low) & F.when(off_up == off_down, owed >= doc["luck"] * words).otherwise(off_up < off_down)
+        more = F.when(up, words).otherwise(0.0)
+        return F.struct(
+            (down - more).alias("left"), rest.alias("rest"), (owed - more).alias("owed"),
+            F.array_append(state["placed"], F.struct(doc["luck"].alias("luck"), doc["rate"].alias("rate"), (low + up.cast("int")).cast("int").alias("copies"))).alias("placed"),
+        )
+
+    start = F.struct(
+        F.col("target").cast("double").alias("left"), F.col("long_words").alias("rest"), F.lit(0.0).alias("owed"),
+        F.array().cast("array<struct<luck:double,rate:double,copies:int>>").alias("placed"),
+    )
+    done = others.join(longest, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn(
+        "done", F.when(F.col("docs").isNotNull(), F.aggregate("docs", start, place))
+    )
+    left = F.greatest(F.lit(0.0), F.coalesce("done.left", "target"))
+    return done.select(
+        "source", left.alias("left"), F.when(F.col("docs").isNotNull() & (F.col("wanted") > 0), left / F.col("wanted")).otherwise(1.0).alias("scale"),
+        "done.placed",
+    )
+
+
 def copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """Add to ``docs`` what the mix takes of each document.
 
     ``docs`` has doc_id, text and source. Adds size (words), source_size,
-    target (of the source), rate, copies and taken (copies times size). The
-    whole part of a rate is taken outright. What then lacks to the target is
-    filled with one more copy each of documents in the order of a fixed
-    random number over the rate's fraction; up to three more fill the gap that
-    remains. The cut-off in that order is found from sums over blocks,
-    so no source is ever sorted as a whole.
+    target (of the source), rate, copies and taken (copies times size).
+    Long documents are decided first, and the rates of the others adapt to
+    what is left. The whole part of a rate is taken outright. What then lacks
+    to the target is filled with one more copy each of documents in the order
+    of a fixed random number over the rate's fraction, until one does not fit;
+    up to three more fill the gap, which is less than that one short document.
+    The cut-off in that order is found from sums over blocks, so no source is
+    ever sorted as a whole.
 
     Null texts and empty ones have size 0 and are taken in 0 copies. A null
     source counts as a source of its own. Repeated rows get equal results.
@@ -128,12 +182,20 @@ def copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST
     targets = saved(source_targets(by_source, weights, most), "mixing-targets")
     tilt = balance(sizes, targets, most)
     plan = saved(targets.alias("g").join(tilt.alias("t"), F.col("g.source").eqNullSafe(F.col("t.source")), "left").select(
-        "g.*", "t.mean", "t.a", "t.b"
+        "g.*", "t.mean", "t.a", "t.b", F.lit(1.0).alias("scale")
     ), "mixing-plan")
 
     rate = F.when((F.col("size") > 0) & F.col("a").isNotNull(), _rate(most)).otherwise(0.0)
-    rated = sizes.alias("s").join(plan.alias("p"), F.col("s.source").eqNullSafe(F.col("p.source"))).select(
-        "p.source", "size", "luck", "target", rate.alias("rate")
+    first = saved(_place_long(sizes.alias("s").join(plan.alias("p"), F.col("s.source").eqNullSafe(F.col("p.source"))).select(
+        "p.source", "source_size", "target", "size", "luck", rate.alias("rate")
+    ), most), "mixing-long")
+    placed = first.select(F.col("source").alias("_long_source"), F.explode("placed").alias("_placed"))
+    plan = saved(plan.drop("scale").alias("p").join(first.alias("f"), F.col("p.source").eqNullSafe(F.col("f.source"))).select(
+        "p.*", "f.left", "f.scale"
+    ), "mixing-plan")
+    long = F.col("size") * LONG > F.col("source_size")
+    rated = sizes.alias("s").join(plan.alias("p"), F.col("s.source").eqNullSafe(F.col("p.source"))).where(~long).select(
+        "p.source", "size", "luck", F.col("left").alias("target"), rate.alias("rate")
     ).withColumn("rank", _rank("luck")).withColumn("block", _block(F.col("rank")))
     blocks = saved(rated.groupBy("source", "target", "block").agg(
         F.sum("size").alias("words"), F.sum(F.col("size") * F.floor("rate")).alias("sure")
@@ -165,20 +227,21 @@ def copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST
             F.when(F.col("best").isNull(), F.col("fillers")).otherwise(F.array_append("fillers", F.col("best.luck"))).alias("fillers"),
         ), "mixing-cut")
     plan = saved(plan.alias("p").join(cut.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")), "left").select(
-        F.col("p.source").alias("_source"), "source_size", "target", "mean", "a", "b", "edge", "last", "fillers"
+        F.col("p.source").alias("_source"), "source_size", "target", "mean", "a", "b", "scale", "edge", "last", "fillers"
     ), "mixing-plan")
 
-    out = sized.drop(*[c for c in ("size", "source_size", "target", "rate", "copies", "taken", "mean", "a", "b", "edge", "last", "fillers") if c in docs.columns])
+    out = sized.drop(*[c for c in ("size", "source_size", "target", "rate", "copies", "taken", "mean", "a", "b", "scale", "edge", "last", "fillers") if c in docs.columns])
     out = out.withColumnsRenamed({"_size": "size"}).join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    out = out.join(narrow(placed), (F.col("_luck") == F.col("_placed.luck")) & F.col("source").eqNullSafe(F.col("_long_source")), "left")
     rank = _rank("_luck")
     block = _block(rank)
     # Without an edge every document with a fraction is wanted.
     chosen = F.col("edge").isNull() | (block < F.col("edge")) | ((block == F.col("edge")) & (rank <= F.col("last"))) | F.array_contains("fillers", F.col("_luck"))
     more = F.when((F.col("rate") > F.floor("rate")) & F.coalesce(chosen, F.lit(False)), 1).otherwise(0)
     return (
-        out.withColumn("rate", rate).withColumn("copies", (F.floor("rate") + more).cast("int"))
+        out.withColumn("rate", F.coalesce("_placed.rate", rate)).withColumn("copies", F.coalesce("_placed.copies", (F.floor("rate") + more).cast("int")))
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .drop("_source", "_luck", "mean", "a", "b", "edge", "last", "fillers")
+        .drop("_source", "_luck", "_long_source", "_placed", "mean", "a", "b", "scale", "edge", "last", "fillers")
     )
 
 

@@ -249,6 +249,15 @@ def test_mixing(docs, rows, empty):
     assert mixing.copies(empty).count() == 0
 
 
+def test_sources_with_a_long_document_reach_their_targets(spark):
+    """In each source one document holds three tenths of the words, and 1500 short ones the rest."""
+    rows = [(1501 * k + i, "w " * (6000 if i == 0 else 5 + i % 9), f"s{k:02}") for k in range(24) for i in range(1501)]
+    got = mixing.copies(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(8)).toPandas()
+    per_source = got.groupby("source").agg(target=("target", "max"), taken=("taken", "sum"))
+    assert (abs(per_source["taken"] - per_source["target"]) <= 13).all() and (got["taken"] <= 3 * got["size"]).all()
+    assert got[got["size"] == 6000]["copies"].nunique() > 1
+
+
 def test_targets_are_capped_and_reshared(spark):
     sources = spark.createDataFrame([("a", 1000, 1), ("b", 10, 1), ("c", 100, 1), (None, 0, 1)], "source string, source_size long, source_docs long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sources).collect()}
