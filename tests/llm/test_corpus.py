@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -274,6 +275,20 @@ def test_licenses(spark, docs, empty):
     assert licenses.scan_licenses(empty, known).count() == 0
 
 
+def test_license_files_as_published(spark):
+    """Debian keeps the longer texts; the names and years of the short ones are made up."""
+    isc = licenses.TEXTS["ISC"].replace("above copyright", "above\ncopyright").replace("copies. ", "copies.\n\n")
+    texts = [("MIT", "MIT License\n\nCopyright (c) 2020 A. Name\n\n" + licenses.TEXTS["MIT"]), ("ISC", "ISC License\n\nCopyright 2021 B. Name\n\n" + isc)]
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "BSD": "BSD-3-Clause"}
+    folder = Path("/usr/share/common-licenses")
+    texts += [(spdx, (folder / name).read_text()) for name, spdx in files.items() if (folder / name).exists()]
+    header = 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file'
+    table = spark.createDataFrame([(i, t) for i, (_, t) in enumerate([*texts, (None, header)])], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(table, licenses.known_licenses(spark)).collect()}
+    assert [got[i]["license"] for i in range(len(texts))] == [spdx for spdx, _ in texts]
+    assert got[len(texts)]["notices"] == ["Apache-2.0"]
+
+
 def test_chat_examples_read_back(spark):
     """Made-up turns that quote the template's own control strings."""
     rows = [
