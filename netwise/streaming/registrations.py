@@ -99,11 +99,13 @@ def bronze_sink(tables: str):
         rows = batch.select(*BRONZE_COLUMNS, "created_at").distinct().withColumn("stored_date", F.to_date("stored_at"))
         earlier = _earlier(batch.sparkSession, path, batch_id)
         if earlier is not None:
-            first, last = rows.agg(F.min("stored_date"), F.max("stored_date")).first()
-            if first is None:
+            first, last, n = rows.agg(F.min("stored_date"), F.max("stored_date"), F.count("*")).first()
+            if not n:
                 return
-            seen = earlier.where(F.col("stored_date").between(first, last)).select("stored_date", "event_uid")
-            rows = rows.join(seen, ["stored_date", "event_uid"], "left_anti")
+            # Events without a receipt time are compared with the stored ones that have none.
+            days = F.col("stored_date").isNull() | F.col("stored_date").between(F.lit(first), F.lit(last))
+            seen = earlier.where(days).select(F.col("stored_date").alias("seen_date"), F.col("event_uid").alias("seen_uid"))
+            rows = rows.join(seen, F.col("stored_date").eqNullSafe(F.col("seen_date")) & (F.col("event_uid") == F.col("seen_uid")), "left_anti")
         _write_batch(rows, path, batch_id, "stored_date")
 
     return sink

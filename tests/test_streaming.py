@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 
 from netwise.plans import ingest as ig
@@ -70,3 +72,12 @@ def test_streams_over_an_empty_table(spark, small_dir, scratch):
     hh.limit(0).write.parquet(f"{scratch}/household_registrations.parquet")
     for job in (st.registration_stream_dedup, st.facility_plan_streaming, st.hourly_registrations_by_facility):
         assert job(spark, scratch).count() == 0
+
+
+def test_batches_without_receipt_time_are_kept_once(spark, scratch):
+    sink = st.bronze_sink(f"{scratch}/tables")
+    for batch_id, events in enumerate([{"a": datetime(2024, 5, 1)}, {"b": None, "c": None}, {"b": None, "d": None}, {}]):
+        lines = [tuple({"event_uid": uid, "stored_at": at}.get(f.name) for f in st.HOUSEHOLD_REGISTRATIONS) for uid, at in events.items()]
+        sink(spark.createDataFrame(lines, st.HOUSEHOLD_REGISTRATIONS), batch_id)
+    stored = st.read_bronze(spark, st.StreamDirs(f"{scratch}/checkpoint", f"{scratch}/tables"))
+    assert sorted(r["event_uid"] for r in stored.collect()) == ["a", "b", "c", "d"]
