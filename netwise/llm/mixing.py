@@ -4,9 +4,10 @@ Every document gets a rate (expected copies) as close to 1 as the targets
 allow, closeness being relative entropy. Two moments are balanced for each
 source: the words taken equal the source's target, and the number of
 documents changes by the same factor, so that the mix keeps each source's
-mix of short and long texts. The solution tilts rates exponentially,
+mix of short and long texts. The solution has the form
 ``rate = exp(a + b * size / mean size)``, and Newton's method finds ``a`` and
-``b`` from sums over all documents. Rates are then rounded to whole copies.
+``b`` from sums over all documents. With these two moments ``b`` is 0: all
+documents of a source get the same rate. Rates are then rounded to whole copies.
 
 All work is joins, aggregates and windows of Spark itself.
 """
