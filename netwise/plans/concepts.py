@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from netwise.functions import sqltext as q
 from netwise.functions.text import column_or, strip, strip_lower
+from netwise.operators.graph import load_waves
+from netwise.operators.hierarchy import cut
 from netwise.operators.responses import request_rows, write_outbox
 from netwise.sources.tables import read_table
 
@@ -93,6 +95,45 @@ def unknown_answers(concepts: DataFrame) -> DataFrame:
     return used.join(known, "answer_key", "left_anti")
 
 
+def load_order(concepts: DataFrame) -> DataFrame:
+    """Concepts in waves: answers and set members come before the concept that lists them.
+
+    Of rows with one name, case and padding aside, the first is the concept.
+    Returns row_seq, name_key, wave (0 without known references, null on or
+    behind a cycle of references) and unknown_references (listed names that are
+    no concept; they delay nothing).
+    """
+    key = strip_lower("name")
+    ok = concepts.where((F.col("field_count") == EXPECTED_FIELDS) & (key != ""))
+    first = cut(ok.groupBy(key.alias("name_key")).agg(
+        F.min_by(F.struct("row_seq", "answers", "set_members"), "row_seq").alias("c")
+    ).select("name_key", "c.*"))
+    pieces = F.split(F.concat_ws(";", "answers", "set_members"), ";")
+    listed = first.select("name_key", F.explode(F.array_distinct(F.transform(pieces, strip_lower))).alias("reference")).where("reference != ''")
+    known = first.select(F.col("name_key").alias("reference"))
+    unknown = listed.join(known, "reference", "left_anti").groupBy("name_key").agg(
+        F.array_sort(F.collect_list("reference")).alias("unknown_references")
+    )
+    needs = listed.join(known, "reference", "left_semi").select(F.col("name_key").alias("node"), F.col("reference").alias("needed"))
+    waves = load_waves(needs).withColumn("waits", F.lit(True))
+    return first.join(waves, F.col("name_key") == F.col("node"), "left").join(unknown, "name_key", "left").select(
+        "row_seq", "name_key", F.when(F.col("waits"), F.col("wave")).otherwise(0).alias("wave"),
+        F.coalesce("unknown_references", F.array().cast("array<string>")).alias("unknown_references"),
+    )
+
+
+def unordered(order: DataFrame) -> DataFrame:
+    """Concepts that no order can load, with the reason."""
+    return order.where("wave is null").select(
+        "row_seq", "name_key", F.lit("listed names lead back to themselves").alias("reason")
+    )
+
+
+def concept_load_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order concepts for import, references first; see ``unordered`` for those without a wave."""
+    return load_order(read_table(spark, source_dir, "concept_rows"))
+
+
 def concept_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Concept creation request per row; shifted rows rejected."""
     return concept_requests(read_table(spark, source_dir, "concept_rows"))

@@ -9,11 +9,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import ArrayType, StructType
 
+from netwise.functions.counts import NA_TOKENS
+from netwise.sources.csv_records import csv_fields, csv_records
 from netwise.sources.schemas import TABLES
 
 
@@ -57,12 +59,6 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/netwise/{purpose}-{uuid.uuid4().hex}"
 
 
-# Texts that stand for a missing value in exported CSV files.
-MISSING = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
-    "NULL", "NaN", "None", "n/a", "nan", "null",
-)
-
 # Header texts of the household export, mapped to column names.
 HOUSEHOLD_HEADERS = {
     "Organisation unit name": "org_unit_name",
@@ -91,60 +87,40 @@ def _rename_headers(df: DataFrame, headers: dict[str, str]) -> DataFrame:
 def read_household_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read household export CSV files (header row, all text) into our columns.
 
-    Every value is read as text (sizes are parsed later by rule); known
-    header texts are renamed to column names and unknown columns are kept.
-    Tokens that stand for a missing value (see ``MISSING``) become null in
-    every column. ``row_seq`` is the line's position over all files by name,
-    and ``event_uid`` names that line where the files carry no event id.
+    Every value is read as text (sizes are parsed later by rule), line
+    breaks in quotes included; known header texts are renamed to column names
+    and unknown columns are kept. A field that is exactly a token for a missing
+    value (``NA_TOKENS``) is null. ``row_seq`` is the line's position over all
+    files by name, and ``event_uid`` names that line where the files carry no
+    event id.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
+    header, records = csv_records(spark, path, shared_dir(spark, "csv-lines"))
+    names = [HOUSEHOLD_HEADERS.get(h, h) for h in header]
+    fields = records.select("file_name", "row_seq", csv_fields("record", len(names)).alias("f"))
+    values = {n: F.col(f"f.c{i}") for i, n in enumerate(names) if n not in ("export_file", "row_seq")}
+    event = {} if "event_uid" in values else {"event_uid": F.concat_ws(":", "file_name", "row_seq")}
+    return fields.select(
+        *[F.when(~v.isin(NA_TOKENS), v).alias(n) for n, v in values.items()],
+        F.col("file_name").alias("export_file"), "row_seq", *[v.alias(n) for n, v in event.items()],
     )
-    named = _rename_headers(raw, HOUSEHOLD_HEADERS)
-    named = named.drop("export_file", "row_seq")
-    typed = named.select(*[F.when(~F.col(f"`{c}`").isin(*MISSING), F.col(f"`{c}`")).alias(c) for c in named.columns],
-                         F.col("_metadata.file_name").alias("export_file"), F.col("_metadata.file_block_start").alias("_start"),
-                         F.monotonically_increasing_id().alias("_read"))
-    # Lines are numbered within each split; splits follow by file name and offset.
-    splits = typed.groupBy("export_file", "_start").agg(F.min("_read").alias("_first"), F.count("*").alias("_lines"))
-    before = Window.partitionBy(F.lit(0)).orderBy("export_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
-    seq = F.col("_before") + F.col("_read") - F.col("_first")
-    event = [] if "event_uid" in named.columns else [F.concat_ws(":", "export_file", seq).alias("event_uid")]
-    return typed.join(splits, ["export_file", "_start"]).select(*named.columns, "export_file", seq.alias("row_seq"), *event)
 
 
 def read_concept_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a concept dictionary CSV (UTF-8, header row) keeping ragged lines visible.
 
-    Lines are parsed by Spark's CSV parser from text, so each row also gets
-    ``field_count`` (fields on its source line); a count other than the
-    header's means an unquoted comma shifted the later fields, and the
-    concept job rejects such rows. Blank cells stay "" and "N/A" is a value.
-    Absent columns are added as null. Quoted fields may hold commas but not
-    line breaks.
+    Each row also gets ``field_count`` (fields of its source record); a count
+    other than the header's means an unquoted comma shifted the later fields,
+    and the concept job rejects such rows. Blank cells stay "" and "N/A" is a
+    value. Absent columns are added as null. Quoted fields may hold commas
+    and line breaks. ``row_seq`` is the position in the file.
     """
-    lines = spark.read.option("wholetext", False).text(path).withColumn(
-        "file", F.col("_metadata.file_name")
-    ).withColumn("pos", F.monotonically_increasing_id())
-    header = lines.orderBy("pos").first()["value"]
-    names = [n.strip() for n in header.split(",")]
-    body = lines.where(F.col("value") != header)
-    fields = F.from_csv(F.col("value"), ", ".join(f"`c{i}` STRING" for i in range(len(names) + 4)),
-                        {"escape": '"', "mode": "PERMISSIVE"})
-    parsed = body.select("pos", "value", fields.alias("f"))
-    out = parsed.select(
-        F.col("pos").alias("row_seq"),
-        *[F.coalesce(F.col(f"f.c{i}"), F.lit("")).alias(CONCEPT_HEADERS.get(n, n)) for i, n in enumerate(names)],
-        F.size(F.split(F.regexp_replace("value", '"[^"]*"', ""), ",", -1)).cast("int").alias("field_count"),
+    header, records = csv_records(spark, path, shared_dir(spark, "csv-lines"))
+    names = [CONCEPT_HEADERS.get(h.strip(), h.strip()) for h in header]
+    commas = F.regexp_replace(F.regexp_replace("record", '"[^"]*"', ""), "[^,]", "")
+    out = records.select("row_seq", csv_fields("record", len(names)).alias("f"), (F.length(commas) + 1).cast("int").alias("field_count")).select(
+        "row_seq", *[F.coalesce(F.col(f"f.c{i}"), F.lit("")).alias(n) for i, n in enumerate(names)], "field_count"
     )
-    for col in CONCEPT_HEADERS.values():
-        if col not in out.columns:
-            out = out.withColumn(col, F.lit(None).cast("string"))
-    return out
+    return out.withColumns({c: F.lit(None).cast("string") for c in CONCEPT_HEADERS.values() if c not in out.columns})
 
 
 # Header texts of the two roster layouts, mapped to column names.
@@ -172,7 +148,9 @@ def read_roster(spark: SparkSession, path: str, layout: str = "staff_roster", di
     if path.endswith(".parquet"):
         df = spark.read.parquet(path)
     else:
-        df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+        header, records = csv_records(spark, path, shared_dir(spark, "csv-lines"))
+        fields = records.select("row_seq", csv_fields("record", len(header)).alias("f"))
+        df = fields.select(*[F.col(f"f.c{i}").alias(h) for i, h in enumerate(header) if h != "row_seq"], "row_seq")
     df = _rename_headers(df, ROSTER_HEADERS[layout])
     wanted = [f.name for f in TABLES[layout].fields if f.name not in ("row_seq", "district")]
     cols = [F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string").alias(c) for c in wanted]

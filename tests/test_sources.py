@@ -1,11 +1,15 @@
+import csv
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from netwise.plans import concepts as cc
 from netwise.plans import catchment as ca
 from netwise.plans import facility as fp
 from netwise.sources import tables as tb
+from netwise.sources.csv_records import csv_records
 
 
 def test_household_csv_round_trip(spark, small_dir, scratch):
@@ -102,3 +106,38 @@ def test_shared_dir_follows_session_setting(spark):
     a, b = tb.shared_dir(spark, "probe"), tb.shared_dir(spark, "probe")
     assert a.startswith(base.rstrip("/") + "/netwise/probe-") and a != b
     assert spark.sparkContext.getCheckpointDir() is not None
+
+
+@pytest.mark.parametrize("split", [None, 64])
+def test_csv_records_keep_quoted_line_breaks_in_order(spark, scratch, split):
+    """Made-up lines; small splits start inside quotes and between the lines of one record."""
+    rows = [[f"Area {i} (Clinic)", "a\nb,\n\n\"quoted\"\r\nc" if i % 7 == 3 else "plain " * (i % 5), "NA" if i % 4 else " NA", ""] for i in range(200)]
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    for name, part in (("b.csv", rows[100:]), ("a.csv", rows[:100])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8-sig", newline="") as f:
+            csv.writer(f, lineterminator="\r\n" if name == "a.csv" else "\n").writerows([["Organisation unit name", "note", "Household System ID", "x,y"], *part])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        if split:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        read = tb.read_household_csv(spark, folder)
+        got = read.orderBy("row_seq").select("org_unit_name", "note", "household_id", "`x,y`").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r) for r in got] == [(a, b or None, None if c == "NA" else c, None) for a, b, c, _ in rows]
+    assert read.select("event_uid").distinct().count() == 200
+
+
+def test_csv_open_quote_and_headers(spark, scratch):
+    path = os.path.join(scratch, "open.csv")
+    with open(path, "w") as f:
+        f.write('a,b\n1,"never closed\n2,x\n\n3,y\n')
+    _, records = csv_records(spark, path, os.path.join(scratch, "lines"))
+    assert [r["record"] for r in records.orderBy("row_seq").collect()] == ['1,"never closed', "2,x", "3,y"]
+    os.makedirs(os.path.join(scratch, "two"))
+    for name in "ab":
+        with open(os.path.join(scratch, "two", name + ".csv"), "w") as f:
+            f.write(f"{name},c\n1,2\n")
+    with pytest.raises(ValueError, match="different headers"):
+        csv_records(spark, os.path.join(scratch, "two"), os.path.join(scratch, "more"))
