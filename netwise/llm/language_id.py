@@ -11,7 +11,6 @@ probability over its words that have letters.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field as attribute
 from itertools import chain
@@ -28,8 +27,7 @@ from netwise.llm.common import read, row_mark, text_or_empty
 UNKNOWN = "und"
 BUCKETS = 1 << 17
 GRAMS = (1, 2, 3, 4, 5)
-LETTER = re.compile(r"[^\W\d_]")
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 # The field is fitted on this many runs of words at most, each cut from a
 # labelled text chosen by a hash of its id.
 SAMPLE_TEXTS, SAMPLE_RUNS, RUN_WORDS = 4000, 12000, 50
@@ -64,7 +62,7 @@ class Field:
             return
         feats, count = word_features([w.encode() for w in new])
         rows = np.concatenate([_evidence(self.weights, f, c) for f, c in _portions(feats, count)])
-        letters = np.fromiter((LETTER.search(w) is not None for w in new), bool, len(new))
+        letters = np.fromiter((any(map(str.isalpha, w)) for w in new), bool, len(new))
         old = len(self.number)
         self.number.update(zip(new, range(old, old + len(new))))
         self.table = rows if old == 0 else np.concatenate([self.table, rows])
