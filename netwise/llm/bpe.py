@@ -36,23 +36,26 @@ SLICE_TOKENS = 300_000  # tokens decoded by one query
 MOST_KNOWN = 600_000  # units remembered within a task
 
 # Key of a merge: left id, then right id. A pair's rank is the id it merges to;
-# ties of one rank in a piece go to the leftmost position.
+# ties of one rank in a piece go to the leftmost position. A row's spot is its
+# piece, then its position, so that one sort serves all pieces.
 CONTRACT = """
 with recursive step as (
-  select piece, pos, id, false as done from start
+  select spot, id, false as done from start
   union all
-  (with pairs as (
-     select s.piece, s.pos, s.id, s.before, (m.id::bigint << 31) | s.pos as choice
-     from (select piece, pos, id, ((id::bigint << 20) | lead(id) over w) as pair, lag(pos) over w as before
-           from step where not done window w as (partition by piece order by pos)) s
-     left join merges m on m.pair = s.pair),
+  (with rows as (
+     select spot, id, lead(spot) over w as after, lead(id) over w as next, lag(spot) over w as before
+     from step where not done window w as (order by spot)),
+   pairs as (
+     select r.spot, r.id, r.before, r.spot >> 32 as piece, (m.id::bigint << 32) | (r.spot & 4294967295) as choice
+     from rows r left join merges m
+     on m.pair = case when r.after >> 32 = r.spot >> 32 then (r.id::bigint << 20) | r.next end),
    best as (select piece, min(choice) as choice from pairs group by piece)
-   select p.piece, p.pos, case when (b.choice & 2147483647) = p.pos then (b.choice >> 31)::int else p.id end,
+   select p.spot, case when (b.choice & 4294967295) = (p.spot & 4294967295) then (b.choice >> 32)::int else p.id end,
           b.choice is null
    from pairs p join best b using (piece)
-   where b.choice is null or p.before is null or p.before <> (b.choice & 2147483647))
+   where b.choice is null or p.before is null or p.before <> ((p.piece << 32) | (b.choice & 4294967295)))
 )
-select piece, id from step where done order by piece, pos
+select spot >> 32 as piece, id from step where done order by spot
 """
 JOIN_BYTES = """
 select text, unhex(string_agg(v.hex, '' order by t.pos)) as body
@@ -86,8 +89,7 @@ class Tokenizer:
         size = np.fromiter(map(len, raw), np.int64, len(raw))
         start = np.cumsum(size) - size
         table = pa.table({
-            "piece": np.repeat(np.arange(len(raw)), size),
-            "pos": np.arange(size.sum()) - np.repeat(start, size),
+            "spot": (np.repeat(np.arange(len(raw)), size) << 32) | (np.arange(size.sum()) - np.repeat(start, size)),
             "id": self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)],
         })
         self.db.register("start", table)
