@@ -25,7 +25,17 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = shared_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    out.saved_at = path
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``saved`` wrote, once nothing that is still to run reads them."""
+    for table in tables:
+        jvm = table.sparkSession._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(table.saved_at)
+        folder.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -60,7 +70,8 @@ def components(edges: DataFrame) -> DataFrame:
         small = large.join(low, "u").select(
             F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")
         ).select("e.u", "e.v").where(F.col("u") != F.col("v")).distinct()
-        links = saved(small, "links")
+        links, old = saved(small, "links"), links
+        discard(old)
         now = tuple(links.agg(F.count("*"), F.sum(F.hash("u", "v").cast("bigint"))).first())
         if now == before:
             break

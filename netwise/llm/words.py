@@ -13,7 +13,7 @@ import numpy as np
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 VALUES = np.random.default_rng(5).integers(1, 2**64, 256, dtype=np.uint64)
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 500_000
 
 
 def slices(texts: list[str], most: int = SLICE_CHARS) -> Iterator[list[str]]:

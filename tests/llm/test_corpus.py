@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -312,3 +313,31 @@ def test_chat_examples_read_back(spark):
 def test_pipeline(spark, small_dir):
     out = corpus_pipeline.run(spark, small_dir)
     assert out.where("not round_trip").count() == 0 and out.count() > 0
+
+
+def test_ngram_join_of_a_large_group_of_near_copies(spark, monkeypatch):
+    """Copies that drift apart: neighbours are similar, the first and the last are not."""
+    monkeypatch.setattr(ngram_join, "BLOCK", 8)
+    monkeypatch.setattr(ngram_join, "FIRST_PARTNERS", 1)
+    rng = random.Random(8)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    texts = []
+    for i in range(60):
+        words[rng.randrange(len(words))] = f"n{i}"
+        texts.append(" ".join(words))
+    texts += [" ".join(rng.choices(ENGLISH, k=100)) + " " + " ".join(words[:6]) for _ in range(20)]
+    rng.shuffle(texts)
+    sets = [set(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    parent = list(range(len(texts)))
+    for j in range(len(texts)):
+        for i in range(j):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and parent[i] != parent[j]:
+                low, high = sorted((parent[i], parent[j]))
+                parent = [low if p == high else p for p in parent]
+    got = ngram_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(parent))
+
+
+def test_number_signs_are_no_letters(spark):
+    field = language_id.fit(pd.DataFrame({"words": [ENGLISH, GERMAN], "lang": ["en", "de"]}))
+    assert language_id.label_texts(field, ["½ ²", "the house ½"])[0] == ["und", "en"]
