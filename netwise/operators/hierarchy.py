@@ -11,7 +11,7 @@ keeps every loop finite.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netwise.sources.tables import shared_dir
@@ -197,13 +197,39 @@ def descendants_at_level(units: DataFrame, roots: DataFrame, level: int = 5) ->
     return out
 
 
-def first_by_name(df: DataFrame, name_col: str, value_col: str, order_col: str = "row_seq") -> DataFrame:
-    """Per exact name: the value of the row with the smallest order, and how many rows share the name."""
-    return df.groupBy(name_col).agg(
-        F.min_by(value_col, order_col).alias(value_col),
-        F.count("*").alias("match_count"),
+def reading_order(units: DataFrame) -> DataFrame:
+    """Place of every unit in a depth-first walk: uid, position (from 1), last.
+
+    A unit comes directly before everything below it, so "at or below X" is the
+    range from X's position to its ``last``. Roots, and children of one parent,
+    go by row_seq, then uid. Units on or below a parent cycle are absent. A
+    unit comes after its ancestors and the subtrees of their earlier siblings,
+    so its place is a sum over its path, without a walk.
+    """
+    paths = cut(ancestry(units).select("uid", "path"))
+    steps = paths.select("uid", F.explode("path").alias("above"))
+    sizes = steps.groupBy("above").agg(F.count("*").alias("size"))
+    siblings = Window.partitionBy("parent_uid").orderBy("row_seq", "uid").rowsBetween(Window.unboundedPreceding, -1)
+    before = cut(with_parent(units).select("uid", "parent_uid", "row_seq").join(sizes, F.col("uid") == F.col("above")).select(
+        "above", "size", (F.coalesce(F.sum("size").over(siblings), F.lit(0)) + 1).alias("steps")
+    ))
+    place = steps.join(before, "above").groupBy("uid").agg(F.sum("steps").alias("position"))
+    return place.join(before, F.col("uid") == F.col("above")).select(
+        "uid", "position", (F.col("position") + F.col("size") - 1).alias("last")
     )
 
 
-def path_contains(path: Column, uid: Column) -> Column:
-    return F.array_contains(path, uid)
+def scopes(units: DataFrame) -> DataFrame:
+    """Every unit with itself and each unit that its parent chain reaches: uid, above.
+
+    On and below a parent cycle the chain ends where it comes back to a unit.
+    """
+    reached = cut(ancestry(units).select("uid", "path"))
+    parents = cut(with_parent(units).join(reached, "uid", "left_anti").select(F.col("uid").alias("child"), "parent_uid"))
+    level = parents.select(F.col("child").alias("uid"), F.col("child").alias("above"))
+    seen = cut(level)
+    while not level.isEmpty():
+        above = level.join(parents, F.col("above") == F.col("child")).select("uid", F.col("parent_uid").alias("above"))
+        level = cut(above.join(seen, ["uid", "above"], "left_anti"))
+        seen = cut(seen.union(level))
+    return reached.select("uid", F.explode("path").alias("above")).union(seen)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from netwise.functions import sqltext as q
 from netwise.functions.text import name_key, strip, tokens
-from netwise.operators.responses import request_rows, write_outbox
+from netwise.operators.responses import outcomes, request_rows, write_outbox
 from netwise.operators.usernames import allocate_in_order, allocate_snapshot, ladder_from_tokens
 from netwise.sources.tables import read_table
 
@@ -156,6 +156,52 @@ def duplicate_people(roster: DataFrame) -> DataFrame:
     )
 
 
+def account_outcomes(levels: DataFrame, provisioned: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every row with its username, unit and what became of its creation request.
+
+    A row without a username is "rejected", as no request is made for it; one
+    without an answer is "pending". An unresolved unit changes neither.
+    """
+    sent = outcomes(responses).where("resource = 'roster_levels'").select(
+        F.substring_index("request_key", ":", -1).alias("key"), F.col("outcome").alias("answer"), "error_message"
+    )
+    rows = levels.select("row_seq", F.col("level_5").alias("unit_name")).join(
+        provisioned.select("row_seq", "username", "org_unit_uid"), "row_seq"
+    ).join(sent, F.col("row_seq").cast("string") == F.col("key"), "left")
+    outcome = F.when(F.col("username").isNull(), "rejected").otherwise(F.coalesce("answer", F.lit("pending")))
+    return rows.select(
+        "row_seq", "username", "unit_name", "org_unit_uid", outcome.alias("outcome"),
+        F.when(outcome == "failed", F.col("error_message")).alias("error_message"),
+    )
+
+
+def existing_accounts(people: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Whether each person already has an account: "has_account", "namesake" or "new".
+
+    ``people`` has request_key, name and unit. Names are equal when their first
+    and their last words are, whatever their case. An account of that name in
+    the person's unit is theirs; elsewhere it belongs to a namesake until
+    someone has looked. ``user_uids`` lists the accounts that decide.
+    """
+    words = tokens(F.lower("name"))
+    ends = [F.try_element_at(words, F.lit(1)).alias("first"), F.try_element_at(words, F.lit(-1)).alias("last")]
+    uids = F.array_sort(F.collect_list("user_uid"))
+    known = accounts.select("user_uid", F.col("org_unit_uid").alias("unit"), F.concat_ws(" ", "first_name", "surname").alias("name")).select(
+        "user_uid", "unit", *ends
+    )
+    here = known.groupBy("first", "last", "unit").agg(uids.alias("here"))
+    anywhere = known.groupBy("first", "last").agg(uids.alias("anywhere"))
+    state = F.when(F.col("here").isNotNull(), "has_account").when(F.col("anywhere").isNotNull(), "namesake").otherwise("new")
+    return people.select("request_key", "unit", *ends).join(here, ["first", "last", "unit"], "left").join(
+        anywhere, ["first", "last"], "left"
+    ).select("request_key", state.alias("state"), F.coalesce("here", "anywhere", F.array().cast("array<string>")).alias("user_uids"))
+
+
+def without_account(requests: DataFrame, existing: DataFrame) -> DataFrame:
+    """The creation requests of people who have no account yet."""
+    return requests.join(existing.where("state = 'has_account'").select("request_key"), "request_key", "left_anti")
+
+
 # --- jobs ------------------------------------------------------------------------
 
 
@@ -210,6 +256,13 @@ def roster_duplicate_people(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicate_people(read_table(spark, source_dir, "staff_roster"))
 
 
+def exact_account_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome of the creation request of every exact-name roster row."""
+    return account_outcomes(
+        read_table(spark, source_dir, "roster_levels"), _exact(spark, source_dir), read_table(spark, source_dir, "api_responses")
+    )
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 _TOK = f"regexp_extract_all(lower(full_name), '[^{q.WS[1:-1]}]+')"

@@ -7,14 +7,14 @@ so those rows are rejected instead of sent with the wrong class and type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netwise.functions import sqltext as q
 from netwise.functions.text import column_or, strip, strip_lower
 from netwise.operators.graph import load_waves
 from netwise.operators.hierarchy import cut
-from netwise.operators.responses import request_rows, write_outbox
+from netwise.operators.responses import outcomes, request_rows, write_outbox
 from netwise.sources.tables import read_table
 
 EXPECTED_FIELDS = 10
@@ -122,6 +122,47 @@ def load_order(concepts: DataFrame) -> DataFrame:
     )
 
 
+def answer_requests(concepts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Requests that attach answers and set members to concepts the target has created.
+
+    Names are looked up without case and padding among created concepts, the
+    first row of a name winning. ``body`` lists the ids found, in listed order;
+    ``missing`` has the names that are no created concept yet.
+    """
+    created = outcomes(responses).where("resource = 'concept_rows' and created_uuid is not null").select(
+        F.substring_index("request_key", ":", -1).alias("key"), F.col("created_uuid").alias("concept_uuid")
+    )
+    made = cut(concepts.where(F.col("field_count") == EXPECTED_FIELDS).join(created, F.col("row_seq").cast("string") == F.col("key")).select(
+        "row_seq", "concept_uuid", strip_lower("name").alias("name_key"), "answers", "set_members"
+    ))
+    ids = made.groupBy(F.col("name_key").alias("piece")).agg(F.min_by("concept_uuid", "row_seq").alias("uuid"))
+    pieces = lambda c: F.array_distinct(F.filter(F.transform(F.split(c, ";"), strip_lower), lambda x: x != ""))
+    listed = made.select("row_seq", "concept_uuid", F.posexplode(pieces("answers")).alias("at", "piece"), F.lit(True).alias("answer")).union(
+        made.select("row_seq", "concept_uuid", F.posexplode(pieces("set_members")), F.lit(False))
+    ).join(ids, "piece", "left")
+
+    def found(which: Column) -> Column:
+        places = F.array_sort(F.collect_list(F.when(which & F.col("uuid").isNotNull(), F.struct("at", "uuid"))))
+        return F.when(F.size(places) > 0, places["uuid"])
+
+    lists = listed.groupBy("row_seq", "concept_uuid").agg(
+        found(F.col("answer")).alias("answers"), found(~F.col("answer")).alias("setMembers"),
+        F.array_sort(F.collect_set(F.when(F.col("uuid").isNull(), F.col("piece")))).alias("missing"),
+    )
+    return lists.select("row_seq", "concept_uuid", F.to_json(F.struct("answers", "setMembers")).alias("body"), "missing")
+
+
+def write_answer_outbox(requests: DataFrame, outbox_dir: str, wave: int = 0) -> None:
+    """Write the requests that miss nothing; the others wait for their concepts."""
+    complete = requests.where(F.size("missing") == 0)
+    write_outbox(request_rows(complete, "concept_answers", F.col("row_seq"), F.col("body"), wave), outbox_dir)
+
+
+def concept_answer_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests that attach answers and set members to created concepts."""
+    return answer_requests(read_table(spark, source_dir, "concept_rows"), read_table(spark, source_dir, "api_responses"))
+
+
 def unordered(order: DataFrame) -> DataFrame:
     """Concepts that no order can load, with the reason."""
     return order.where("wave is null").select(

@@ -100,6 +100,48 @@ def issues(docs: DataFrame) -> DataFrame:
     )
 
 
+def instance_updates(docs: DataFrame) -> DataFrame:
+    """Elements that each instance lacks or holds in another than the current definition.
+
+    An id whose current definition would fail import is left out (see
+    ``issues``). Returns target_instance, id, action ("create" or "update") and
+    body, the whole current definition with its null fields.
+    """
+    place = F.struct("exported_at", "doc_uid", "position")
+    origin = docs.select("doc_uid", "source_instance")
+    own = elements(docs).where("e.id is not null").join(origin, "doc_uid").groupBy("source_instance", F.col("e.id").alias("id")).agg(
+        F.max_by(F.struct("doc_uid", "position", "e"), place).alias("own"), F.max(place).alias("place")
+    )
+    current = own.groupBy("id").agg(F.max_by("own", "place").alias("current"))
+    faulty = issues(docs).select(F.col("doc_uid").alias("bad_doc"), F.col("position").alias("bad_position"))
+    sound = current.join(
+        faulty, (F.col("current.doc_uid") == F.col("bad_doc")) & (F.col("current.position") == F.col("bad_position")), "left_anti"
+    )
+    body = lambda c: F.to_json(c, {"ignoreNullFields": "false"})
+    held = own.select("source_instance", "id", "own").join(sound, "id").groupBy("id").agg(
+        F.first("current").alias("current"), F.collect_set("source_instance").alias("holders"),
+        F.collect_set(F.when(body(F.col("own.e")) == body(F.col("current.e")), F.col("source_instance"))).alias("up_to_date"),
+    )
+    names = docs.agg(F.collect_set("source_instance").alias("instances"))  # one row
+    return held.crossJoin(F.broadcast(names)).select(
+        F.explode(F.array_except("instances", "up_to_date")).alias("target_instance"), "id", "holders", body(F.col("current.e")).alias("body")
+    ).select(
+        "target_instance", "id",
+        F.when(F.array_contains("holders", F.col("target_instance")), "update").otherwise("create").alias("action"), "body",
+    )
+
+
+def write_import_documents(updates: DataFrame, out_dir: str) -> None:
+    """Write one import document per instance, its definitions listed under ``dataElements``."""
+    listed = F.concat(F.lit('{"dataElements":['), F.array_join(F.array_sort(F.collect_list("body")), ","), F.lit("]}"))
+    updates.groupBy("target_instance").agg(listed.alias("value")).write.mode("overwrite").partitionBy("target_instance").text(out_dir)
+
+
+def data_element_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elements to create or update in each instance, with their current definitions."""
+    return instance_updates(read_table(spark, source_dir, "data_element_docs"))
+
+
 def data_element_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every data element of every exported document."""
     return catalogue(read_table(spark, source_dir, "data_element_docs"))
@@ -152,3 +194,22 @@ DATA_ELEMENT_CHECKS_SQL = f"""WITH {_E}, c AS (
 )
 SELECT * FROM c WHERE len(issues) > 0
 """
+
+DATA_ELEMENT_SYNC_SQL = """WITH e AS (
+  SELECT doc_uid, source_instance, exported_at, i AS position, data_elements[i] AS e
+  FROM (SELECT *, generate_subscripts(data_elements, 1) AS i FROM data_element_docs)
+), c AS (
+  SELECT e.id AS id, arg_max(e, (exported_at, doc_uid, position)) AS e
+  FROM e WHERE e.id IS NOT NULL GROUP BY e.id
+), o AS (
+  SELECT source_instance, e.id AS id, arg_max(e, (exported_at, doc_uid, position)) AS e
+  FROM e WHERE e.id IS NOT NULL GROUP BY ALL
+)
+SELECT i.source_instance AS target_instance, c.id, CASE WHEN o.id IS NULL THEN 'create' ELSE 'update' END AS action,
+  to_json(c.e)::VARCHAR AS body
+FROM c CROSS JOIN (SELECT DISTINCT source_instance FROM data_element_docs) i
+LEFT JOIN o ON o.id = c.id AND o.source_instance = i.source_instance
+WHERE (o.id IS NULL OR o.e IS DISTINCT FROM c.e)
+  AND c.e.valueType IN (%s) AND c.e.categoryCombo.id IS NOT NULL
+  AND trim(c.e.name) <> '' AND c.e.zeroIsSignificant IS NOT NULL
+""" % ", ".join(f"'{t}'" for t in VALUE_TYPES)
