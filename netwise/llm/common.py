@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,20 @@ def discard(*tables: DataFrame) -> None:
         folder.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
+def any_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For operators that drop or repeat documents: give back every column as it was, whatever its name.
+
+    The operator sees doc_id, text, source and the whole row as one column, so
+    no name of the user's meets one of its own.
+    """
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        used = [c for c in ("doc_id", "text", "source") if c in docs.columns]
+        return operator(docs.select(*used, F.struct("*").alias("whole_row")), *args, **kwargs).select("whole_row.*")
+
+    return run
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

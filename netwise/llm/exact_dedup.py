@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netwise.llm.common import match_rows, read, row_mark, saved, text_or_empty
+from netwise.llm.common import any_columns, match_rows, read, row_mark, saved, text_or_empty
 
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 FIRST_RUN, SECOND_RUN, GROWTH = 32, 4096, 16
@@ -91,6 +91,7 @@ def duplicate_groups(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+@any_columns
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of equal texts."""
     groups = saved(duplicate_groups(docs), "dedup-groups")

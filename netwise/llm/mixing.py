@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netwise.llm.common import WORD, narrow, read, row_mark, saved, text_or_empty
+from netwise.llm.common import any_columns, WORD, narrow, read, row_mark, saved, text_or_empty
 
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
@@ -246,6 +246,7 @@ def copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST
     )
 
 
+@any_columns
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """The mixed corpus: every row of ``docs`` repeated as often as the mix takes it."""
     names = docs.columns
