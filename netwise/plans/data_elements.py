@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netwise.sources.tables import read_if_exists, read_table
+from netwise.sources.tables import matching_paths, read_table
 
 # Value types the target system accepts.
 VALUE_TYPES = [
@@ -61,27 +61,29 @@ def merge_catalogue(spark: SparkSession, docs: DataFrame, table_dir: str) -> Dat
     """Merge documents into the catalogue at ``table_dir``, which holds one row per element id.
 
     A row is replaced only by a newer definition. Each merge writes the whole
-    catalogue as its next version, so a stop leaves the previous one. Every
-    row keeps how often each document lists the element: merging a document
-    again changes nothing.
+    catalogue as its next version, which counts once it is complete: after a
+    stop the previous one holds, and a rerun takes a fresh number. Every row
+    keeps how often each document lists the element: merging a document again
+    changes nothing.
     """
     place = F.struct("exported_at", "doc_uid", "position")
     value = F.struct("name", "value_type", "aggregation_type", "category_combo_id", "doc_uid", "exported_at")
     rows = catalogue(docs).where(F.col("id").isNotNull()).groupBy("id", "doc_uid").agg(
         F.max(place).alias("place"), F.max_by(value, place).alias("current"), F.count("*").alias("listed")
     ).select("id", "place", "current", F.struct(F.col("doc_uid").alias("doc"), "listed").alias("in_doc"))
-    stored, version = read_if_exists(spark, table_dir), 0
-    if stored is not None:
-        version = stored.agg(F.max("version")).first()[0]
-        old = stored.where(F.col("version") == version)
+    number = lambda name: int(name.split("=")[1])
+    complete = [number(done.getParent().getName()) for done in matching_paths(spark, f"{table_dir}/version=*/_SUCCESS")]
+    version = 1 + max((number(v.getName()) for v in matching_paths(spark, f"{table_dir}/version=*")), default=-1)
+    if complete:
+        old = spark.read.parquet(f"{table_dir}/version={max(complete)}")
         rows = rows.union(old.select("id", "place", "current", F.explode("in_docs")))
-        version += 1
     merged = rows.groupBy("id").agg(
         F.max("place").alias("place"), F.max_by("current", "place").alias("current"), F.collect_set("in_doc").alias("in_docs")
     )
-    merged.write.parquet(f"{table_dir}/version={version}")
+    path = f"{table_dir}/version={version}"
+    merged.write.parquet(path)
     total = F.aggregate("in_docs", F.lit(0).cast("bigint"), lambda n, d: n + d["listed"])
-    return spark.read.parquet(table_dir).where(F.col("version") == version).select("id", "current.*", total.alias("versions"))
+    return spark.read.parquet(path).select("id", "current.*", total.alias("versions"))
 
 
 def issues(docs: DataFrame) -> DataFrame:

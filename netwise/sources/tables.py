@@ -195,6 +195,13 @@ def read_envelope(spark: SparkSession, path: str, key: str, element_schema: Stru
     )
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list:
+    """Hadoop paths of the files and folders that match a glob pattern, on any file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return [f.getPath() for f in found or []]
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or ``None`` when nothing was written there yet."""
     try:

@@ -86,6 +86,16 @@ def test_catalogue_merge_is_idempotent(spark, small_dir, scratch):
     assert first == sorted(map(tuple, de.merge_catalogue(spark, docs.where(~docs.doc_uid.isin(late)), parts).collect()))
 
 
+def test_catalogue_merge_goes_on_after_a_stop(spark, small_dir, scratch):
+    docs = spark.read.parquet(f"{small_dir}/data_element_docs.parquet")
+    table = f"{scratch}/catalogue"
+    first = sorted(map(tuple, de.merge_catalogue(spark, docs, table).collect()))
+    # What a merge stopped midway leaves: a version with some of its rows and no mark of success.
+    half = spark.read.parquet(f"{table}/version=0").limit(1)
+    half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/version=1")
+    assert sorted(map(tuple, de.merge_catalogue(spark, docs.limit(0), table).collect())) == first
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("mod,name,sql", [
     (lo, "location_rejects", "LOCATION_REJECTS_SQL"),
