@@ -13,6 +13,7 @@ from netwise.sources.tables import shared_dir, table_path
 # ASCII white space separates words and is what normalisation removes.
 SPACES = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -24,10 +25,17 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet to the cluster's shared folder and read back.
 
     Cuts the lineage so that a lost executor costs only the tasks it ran, and
-    gives the next plan the true size of the data.
+    gives the next plan the true size of the data. Shuffle files that only
+    served the write are deleted at its end.
     """
     path = shared_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     out = df.sparkSession.read.schema(df.schema).parquet(path)
     out.saved_at = path
     return out
