@@ -6,24 +6,29 @@ A ladder is a list of fixed rungs, optionally followed by a numbered rung
 * snapshot: every row checks only the existing registry, so namesakes may
   receive the same name. Pure joins, no Python.
 * in order: rows are taken by ``row_seq`` and a name given to an earlier
-  row is taken for later ones. Only rows that could ever want the same name
-  need to see each other, so rows are split into *blocks*: every candidate
-  name maps to its stem (the name without trailing digits; ``base + N``
-  has the stem of ``base``), equal names have equal stems, and blocks are
-  the connected groups of stems shared by a row's ladder. A block is the
-  set of people with overlapping ladders (same initial and surname, say),
-  not a letter range. Each block is walked in order by an Arrow-batched
-  pandas function over the cogrouped roster and registry rows of that block.
+  row is taken for later ones. Every row asks for its next free rung, the
+  smallest ``row_seq`` gets it and the others move on, until nobody is turned
+  away. A name only ever passes to an earlier row, so a refusal is final and
+  the result is the one of taking rows in turn. Rows left without a rung are
+  ranked within their base, and the rank gives the free number. No step
+  gathers the namesakes of one surname in a task.
+
+  Names that end in a digit can equal another row's numbered name. Only the
+  people who could meet such a name (connected by shared stems, a stem being
+  a name without trailing digits) are walked in order, one group at a time.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netwise.operators.hierarchy import cut
 
+BLOCK = 1 << 16  # values of a running total that one task adds up
+ENDS_IN_DIGIT = "base rlike '[0-9]$'"
+
 
 def name_key(name: Column) -> Column:
     """Block key of a candidate name: the name without trailing digits."""
@@ -161,26 +166,90 @@ def _walk(unchecked_last: bool):
     return walk
 
 
-def allocate_in_order(rows: DataFrame, registry: DataFrame, unchecked_last: bool = False) -> DataFrame:
-    """Usernames given in ``row_seq`` order, each row seeing the names of earlier rows.
+def running_total(df: DataFrame) -> DataFrame:
+    """Add total: the sum of ``amount`` over rows of the same ``base`` up to and including this row's ``at``.
 
-    ``rows``: row_seq, fixed, base (null base: no name). With
-    ``unchecked_last`` the numbered rung is ``base + "1"`` given without a
-    check (the exact-name flow); otherwise it is the smallest free N.
-    Output: row_seq, username.
+    Sums are taken within blocks of ``at`` and carried over from earlier
+    blocks, so a base with very many rows is spread over many tasks.
+    """
+    df = df.withColumn("block", F.floor(F.col("at") / BLOCK))
+    earlier = Window.partitionBy("base").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = df.groupBy("base", "block").agg(F.sum("amount").alias("amount")).select(
+        "base", "block", F.coalesce(F.sum("amount").over(earlier), F.lit(0)).alias("carried")
+    )
+    within = F.sum("amount").over(Window.partitionBy("base", "block").orderBy("at"))
+    return df.withColumn("within", within).join(carried, ["base", "block"]).withColumn(
+        "total", F.col("within") + F.col("carried")
+    ).drop("block", "within", "carried")
+
+
+def _free_numbers(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per row (row_seq, base) the name ``base + N``: the n-th row of a base gets its n-th free number.
+
+    No base ends in a digit, so a registry name is a base and a number in one way only.
     """
+    number = F.regexp_extract("username", "[1-9][0-9]*$", 0)
+    taken = registry.select(name_key(F.col("username")).alias("base"), "username", number.try_cast("bigint").alias("at")).where(
+        F.col("at").isNotNull() & (F.concat("base", F.col("at").cast("string")) == F.col("username"))
+    ).distinct().join(rows.select("base").distinct(), "base", "left_semi")
+    # A taken number counts for all ranks above the number of free ones below it.
+    below = running_total(taken.select("base", "at", F.lit(1).alias("amount"))).groupBy(
+        "base", (F.col("at") - F.col("total") + 1).alias("at")
+    ).agg(F.count("*").alias("amount")).withColumn("row_seq", F.lit(None).cast("bigint"))
+    ranked = running_total(rows.select("base", F.col("row_seq").alias("at"), F.lit(1).alias("amount")))
+    ranks = ranked.select("base", F.col("total").alias("at"), F.lit(0).cast("bigint").alias("amount"), F.col("at").alias("row_seq"))
+    return running_total(ranks.unionByName(below)).where("row_seq is not null").select(
+        "row_seq", F.concat("base", (F.col("at") + F.col("total")).cast("string")).alias("username")
+    )
+
+
+def _in_rounds(rows: DataFrame, registry: DataFrame, unchecked_last: bool) -> DataFrame:
+    """Names in order for rows of which no name without a number ends in a digit."""
+    names = registry.select(F.col("username").alias("rung")).distinct()
+    open_rungs = cut(rows.select("row_seq", F.posexplode("fixed").alias("pos", "rung")).join(names, "rung", "left_anti"))
+    while True:
+        asked = open_rungs.groupBy("row_seq").agg(F.min_by("rung", "pos").alias("rung"))
+        holders = cut(asked.groupBy("rung").agg(F.min("row_seq").alias("holder"), F.count("*").alias("n")))
+        if holders.where("n > 1").isEmpty():
+            break
+        open_rungs = cut(open_rungs.join(holders, "rung", "left").where("holder is null or holder >= row_seq").select("row_seq", "pos", "rung"))
+    given = holders.select(F.col("holder").alias("row_seq"), F.col("rung").alias("username"))
+    rest = rows.join(given, "row_seq", "left_anti").select("row_seq", "base")
+    if unchecked_last:
+        return given.union(rest.select("row_seq", F.concat("base", F.lit("1"))))
+    return given.union(_free_numbers(rest, registry))
+
+
+def _walked(rows: DataFrame, registry: DataFrame, unchecked_last: bool) -> tuple[DataFrame, DataFrame]:
+    """Names of the rows that could meet a name ending in a digit, and the rows that could not."""
     keyed, label = _blocks(rows)
     blocked = keyed.join(
         label.withColumnRenamed("key", "k0"), F.try_element_at("keys", F.lit(1)) == F.col("k0")
     ).select("row_seq", F.col("label").alias("block"))
-    roster = rows.join(blocked, "row_seq").select("block", "row_seq", "fixed", "base")
+    roster = cut(rows.join(blocked, "row_seq").select("block", "row_seq", "fixed", "base"))
+    mixed = roster.where(ENDS_IN_DIGIT).select("block").distinct()
     # Registry names whose key belongs to no block can never collide.
     reg = registry.select("username").distinct().withColumn("key", name_key(F.col("username")))
     reg = reg.join(label, "key").select(F.col("label").alias("block"), "username")
     named = (
-        roster.groupBy("block")
-        .cogroup(reg.groupBy("block"))
+        roster.join(mixed, "block", "left_semi").groupBy("block")
+        .cogroup(reg.join(mixed, "block", "left_semi").groupBy("block"))
         .applyInPandas(_walk(unchecked_last), "row_seq long, username string")
     )
-    none = rows.where(F.col("base").isNull()).select("row_seq", F.lit(None).cast("string").alias("username"))
-    return named.unionByName(none)
+    return named, roster.join(mixed, "block", "left_anti").drop("block")
+
+
+def allocate_in_order(rows: DataFrame, registry: DataFrame, unchecked_last: bool = False) -> DataFrame:
+    """Usernames given in ``row_seq`` order, each row seeing the names of earlier rows.
+
+    ``rows``: row_seq (no value twice), fixed, base (null base: no name). With
+    ``unchecked_last`` the numbered rung is ``base + "1"`` given without a
+    check (the exact-name flow); otherwise it is the smallest free N.
+    Output: row_seq, username.
+    """
+    out = rows.where(F.col("base").isNull()).select("row_seq", F.lit(None).cast("string").alias("username"))
+    plain = rows.where(F.col("base").isNotNull())
+    if not plain.where(ENDS_IN_DIGIT).isEmpty():
+        named, plain = _walked(plain, registry, unchecked_last)
+        out = out.unionByName(named)
+    return out.unionByName(_in_rounds(plain, registry, unchecked_last))

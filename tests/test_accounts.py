@@ -1,9 +1,11 @@
 import json
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from netwise.operators import usernames
 from netwise.operators.usernames import allocate_in_order, allocate_snapshot
 from netwise.plans import accounts as ac
 from tests.oracle import assert_same
@@ -174,3 +176,24 @@ def test_in_order_digit_tokens_cross_ladders(spark):
     model_rows = [(i, *model_ladder(n)) for i, n in enumerate(names)]
     assert got == model_in_order(model_rows, reg_names)
     assert len(set(got.values())) == len(names)
+
+
+@pytest.mark.parametrize("unchecked_last", [False, True])
+def test_in_order_with_many_namesakes(spark, monkeypatch, unchecked_last):
+    """Half of a made-up roster shares a surname; numbers of the registry lie between theirs."""
+    monkeypatch.setattr(usernames, "BLOCK", 8)
+    draw = random.Random(3)
+    surnames = ["smith"] * 3 + ["li", "bo", "bo"]
+    people = [(seq, draw.choice(["an", "al", "bob", "a"]), draw.choice(surnames)) for seq in draw.sample(range(5000), 200)]
+    rows = [(seq, [a[0] + z, a + z], a + z) for seq, a, z in people] + [(5001, None, None)]
+    taken = [f"{a}{z}{n}" for a in ("an", "al") for z in ("smith", "bo") for n in ("", "01", 1, 2, 5, 6, 7, 30, "9" * 30)]
+    got = allocate_in_order(
+        spark.createDataFrame(rows, "row_seq long, fixed array<string>, base string"), registry(spark, taken), unchecked_last
+    )
+    used, want = set(taken), {5001: None}
+    for seq, fixed, base in sorted(rows[:-1]):
+        numbered = (f"{base}{n}" for n in range(1, 1000))
+        name = next((n for n in fixed if n not in used), None)
+        want[seq] = name or (f"{base}1" if unchecked_last else next(n for n in numbered if n not in used))
+        used.add(want[seq])
+    assert {r["row_seq"]: r["username"] for r in got.collect()} == want
