@@ -63,6 +63,23 @@ def any_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def adds_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For operators that add columns to documents: give back the user's other columns as they were.
+
+    The operator sees doc_id, text and the others under numbered names. A
+    column of the user's that is named like a result is replaced by it.
+    """
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        inner = {c: c if c in ("doc_id", "text") else f"given_{i}" for i, c in enumerate(docs.columns)}
+        out = operator(docs.select(*[docs[f"`{c.replace('`', '``')}`"].alias(name) for c, name in inner.items()]), *args, **kwargs)
+        results = [c for c in out.columns if c not in inner.values()]
+        kept = [c for c, name in inner.items() if name in out.columns and c.lower() not in results]
+        return out.select(*[F.col(inner[c]).alias(c) for c in kept], *results)
+
+    return run
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netwise.llm.common import read, saved, text_or_empty
+from netwise.llm.common import adds_columns, read, saved, text_or_empty
 from netwise.llm.language_id import held_out
 from netwise.llm.words import MIX, slices, word_hashes
 
@@ -149,6 +149,7 @@ def fit(docs: DataFrame, mass: np.ndarray, total: int) -> Model:
     return model
 
 
+@adds_columns
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score documents (doc_id, text) by a model learned from ``training`` (the same columns).
 
@@ -156,7 +157,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     training), train_tokens, base_score (log10 probability by smoothed counts
     alone) and score (by the model). Null texts are empty and hold only their
     end. Without training documents every token is unknown. Repeated rows are
-    scored alike.
+    scored alike. Other columns come back as they were; one named like a
+    result is replaced.
     """
     spark = docs.sparkSession
     docs = docs.withColumn("text", text_or_empty())

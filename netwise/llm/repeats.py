@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from netwise.llm.common import narrow, read, row_mark, saved, text_or_empty
+from netwise.llm.common import adds_columns, narrow, read, row_mark, saved, text_or_empty
 from netwise.llm.words import MIX, VALUES
 
 LENGTH = 200
@@ -225,8 +225,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return listed.mapInPandas(merge, f"key_id bigint, key_mark bigint, spans {span}, gaps {span}")
 
 
+@adds_columns
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Add to documents: body (UTF-8 bytes), spans (repeated bytes) and rest (the bytes left); see ``repeated_spans``."""
+    """Add to documents: body (UTF-8 bytes), spans (repeated bytes) and rest (the bytes left); see ``repeated_spans``.
+
+    Other columns come back as they were; one named like a result is replaced.
+    """
     found = saved(repeated_spans(docs, length), "repeats-spans")
     marked = docs.withColumns({"_mark": row_mark(), "body": F.encode(text_or_empty(), "UTF-8")})
     joined = marked.join(narrow(found), F.col("doc_id").eqNullSafe(F.col("key_id")) & (F.col("_mark") == F.col("key_mark")), "left")

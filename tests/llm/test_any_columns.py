@@ -1,9 +1,9 @@
-"""Operators that drop or repeat documents give back the user's columns as they were."""
+"""Operators give back the user's columns as they were."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from netwise.llm import exact_dedup, mixing, ngram_join
+from netwise.llm import exact_dedup, language_model, mixing, ngram_join, repeats
 
 INTERNAL = ["size", "rate", "copies", "taken", "mean", "edge", "_source", "_size", "gone", "_mark", "kept", "key_id", "n", "whole_row"]
 
@@ -20,3 +20,17 @@ def test_columns_of_any_name_come_back_unchanged(spark, operator):
     got = out.collect()
     assert got and all(r == given[r["doc_id"]] for r in got)
     assert 4 in {r["doc_id"] for r in got}
+
+
+@pytest.mark.parametrize("operator,replaced", [
+    (lambda docs: language_model.score_texts(docs, docs), "score"), (repeats.remove_repeats, "spans"),
+], ids=["score_texts", "remove_repeats"])
+def test_added_columns_meet_none_of_the_users(spark, operator, replaced):
+    names = ["gain", "rare", "counted", "row", "word", "gaps", "key_id", "key_mark", "_mark", "given_0", "Stop", "a`b.c"]
+    docs = spark.createDataFrame([(1, "some words", 5), (2, None, 6)], f"doc_id bigint, text string, {replaced} int")
+    docs = docs.select("*", *[(F.col("doc_id") * 100 + i).alias(c) for i, c in enumerate(names)])
+    out = operator(docs)
+    assert out.columns.count(replaced) == 1 and out.schema[replaced].dataType.typeName() != "integer"
+    got = {r["doc_id"]: r for r in out.collect()}
+    assert sorted(got) == [1, 2]
+    assert all(got[d][c] == d * 100 + i for d in got for i, c in enumerate(names))
