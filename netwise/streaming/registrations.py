@@ -1,7 +1,8 @@
 """Structured Streaming jobs over household registration exports.
 
 Export files land in a folder; the stream picks them up oldest first
-(``maxFilesPerTrigger`` bounds a micro-batch). Every job first appends the
+(``maxBytesPerTrigger`` bounds a micro-batch, so many small files cost no more
+than a few large ones). Every job first appends the
 batch's new events to a bronze table: a repeated line is an identical copy
 with the same server receipt time, so only the stored events of the batch's
 receipt days need to be compared. No line is dropped for arriving late, and
@@ -33,6 +34,7 @@ from netwise.plans.registrations import lag_micros
 from netwise.sources.tables import read_if_exists, shared_dir, table_path
 
 LATE_HOURS = 48
+BATCH_BYTES = 1 << 30  # of export files, read by one micro-batch
 
 BRONZE_COLUMNS = ["event_uid", "row_seq", "household_id", "org_unit_name", "created_by", "members", "stored_at"]
 BRONZE_SCHEMA = StructType([
@@ -51,11 +53,14 @@ DELTAS_SCHEMA = (
 HOURLY_SCHEMA = "window_start timestamp_ntz, health_facility string, registrations bigint, batch_id int"
 
 
-def registration_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Registration lines of the export files at ``path`` (a file, folder or glob) as a stream."""
+def registration_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Registration lines of the export files at ``path`` (a file, folder or glob) as a stream.
+
+    A micro-batch takes files up to ``batch_bytes`` in all, and at least one.
+    """
     return (
         spark.readStream.schema(HOUSEHOLD_REGISTRATIONS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(path)
     )
 

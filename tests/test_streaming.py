@@ -81,3 +81,16 @@ def test_batches_without_receipt_time_are_kept_once(spark, scratch):
         sink(spark.createDataFrame(lines, st.HOUSEHOLD_REGISTRATIONS), batch_id)
     stored = st.read_bronze(spark, st.StreamDirs(f"{scratch}/checkpoint", f"{scratch}/tables"))
     assert sorted(r["event_uid"] for r in stored.collect()) == ["a", "b", "c", "d"]
+
+
+def test_small_files_share_a_batch(spark, small_dir, scratch):
+    """Many small files are one batch; a small limit still takes them one by one."""
+    hh = spark.read.parquet(f"{small_dir}/household_registrations.parquet")
+    path = f"{scratch}/household_registrations.parquet"
+    hh.repartition(5, "household_id").write.parquet(path)
+    hh.where("row_seq % 5 = 0").coalesce(1).write.mode("append").parquet(path)
+    for limit, batches in ({}, 1), ({"batch_bytes": 1}, 6):
+        dirs = st.StreamDirs.fresh(spark, "bronze-test")
+        st.start_bronze(st.registration_stream(spark, path, **limit), dirs).awaitTermination()
+        assert len(spark.read.json(f"{dirs.checkpoint}/bronze/commits/[0-9]*").inputFiles()) == batches
+        assert_same(st.read_bronze(spark, dirs), small_dir, st.REGISTRATION_STREAM_DEDUP_SQL)
