@@ -111,7 +111,8 @@ def bronze_sink(tables: str):
             days = F.col("stored_date").isNull() | F.col("stored_date").between(F.lit(first), F.lit(last))
             seen = earlier.where(days).select(F.col("stored_date").alias("seen_date"), F.col("event_uid").alias("seen_uid"))
             rows = rows.join(seen, F.col("stored_date").eqNullSafe(F.col("seen_date")) & (F.col("event_uid") == F.col("seen_uid")), "left_anti")
-        _write_batch(rows, path, batch_id, "stored_date")
+        # Clustered by day, a batch adds a few files a day, not one from every task.
+        _write_batch(rows.hint("rebalance", "stored_date"), path, batch_id, "stored_date")
 
     return sink
 

@@ -84,7 +84,7 @@ def test_batches_without_receipt_time_are_kept_once(spark, scratch):
 
 
 def test_small_files_share_a_batch(spark, small_dir, scratch):
-    """Many small files are one batch; a small limit still takes them one by one."""
+    """Many small files are one batch with few files a day; a small limit still takes them one by one."""
     hh = spark.read.parquet(f"{small_dir}/household_registrations.parquet")
     path = f"{scratch}/household_registrations.parquet"
     hh.repartition(5, "household_id").write.parquet(path)
@@ -94,3 +94,5 @@ def test_small_files_share_a_batch(spark, small_dir, scratch):
         st.start_bronze(st.registration_stream(spark, path, **limit), dirs).awaitTermination()
         assert len(spark.read.json(f"{dirs.checkpoint}/bronze/commits/[0-9]*").inputFiles()) == batches
         assert_same(st.read_bronze(spark, dirs), small_dir, st.REGISTRATION_STREAM_DEDUP_SQL)
+        files = spark.read.parquet(f"{dirs.tables}/bronze").select("stored_date", "batch_id", "_metadata.file_path").distinct()
+        assert files.groupBy("stored_date", "batch_id").count().where("count > 1").count() == 0
