@@ -96,3 +96,16 @@ def test_small_files_share_a_batch(spark, small_dir, scratch):
         assert_same(st.read_bronze(spark, dirs), small_dir, st.REGISTRATION_STREAM_DEDUP_SQL)
         files = spark.read.parquet(f"{dirs.tables}/bronze").select("stored_date", "batch_id", "_metadata.file_path").distinct()
         assert files.groupBy("stored_date", "batch_id").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("start,read,sql", [
+    (st.start_facility_summary, lambda spark, dirs: spark.read.parquet(f"{dirs.tables}/summary"), st.FACILITY_PLAN_STREAMING_SQL),
+    (st.start_hourly, st.read_hourly, st.HOURLY_REGISTRATIONS_BY_FACILITY_SQL),
+])
+def test_summaries_over_many_batches(spark, small_dir, scratch, start, read, sql):
+    hh = spark.read.parquet(f"{small_dir}/household_registrations.parquet")
+    hh.repartition(3, "household_id").write.parquet(f"{scratch}/lines")
+    hh.where("row_seq % 5 = 0").coalesce(1).write.mode("append").parquet(f"{scratch}/lines")
+    dirs = st.StreamDirs.fresh(spark, "summary-test")
+    start(st.registration_stream(spark, f"{scratch}/lines", batch_bytes=1), dirs).awaitTermination()
+    assert_same(read(spark, dirs), small_dir, sql)
