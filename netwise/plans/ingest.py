@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from netwise.functions import sqltext as q
 from netwise.functions.counts import is_na_like, parse_count
 from netwise.plans.registrations import events_once
-from netwise.sources.tables import read_if_exists, read_table
+from netwise.sources.tables import read_if_exists, read_table, shuffle_tasks
 
 SOURCE_COLUMNS = (
     "row_seq", "org_unit_name", "created_by", "household_id", "village", "members", "reported_nets",
@@ -27,7 +27,8 @@ SOURCE_COLUMNS = (
 
 def typed_registrations(lines: DataFrame) -> DataFrame:
     """One typed row per event: counts parsed, ``members_valid`` flags unreadable sizes."""
-    ev = events_once(lines, *SOURCE_COLUMNS)
+    # Copies meet by their id. A row is wide, so the number of tasks goes with the number of lines.
+    ev = events_once(lines.repartition(shuffle_tasks(lines), "event_uid"), *SOURCE_COLUMNS)
     members = parse_count("members")
     valid = is_na_like("members") | members.isNotNull()
     return ev.select(

@@ -1,6 +1,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from netwise.plans import ingest as ig
 from netwise.streaming import registrations as st
@@ -109,3 +110,13 @@ def test_summaries_over_many_batches(spark, small_dir, scratch, start, read, sql
     dirs = st.StreamDirs.fresh(spark, "summary-test")
     start(st.registration_stream(spark, f"{scratch}/lines", batch_bytes=1), dirs).awaitTermination()
     assert_same(read(spark, dirs), small_dir, sql)
+
+
+def test_ingest_tasks_grow_with_the_table(spark):
+    """A task holds a fixed share of the lines, so its memory doesn't grow with the table."""
+    for parts in (1, 5):
+        texts = {f.name: F.col("id").cast("string") for f in st.HOUSEHOLD_REGISTRATIONS}
+        times = {c: F.lit(datetime(2026, 9, 1)) for c in ("created_at", "stored_at", "exported_at")}
+        lines = spark.range(0, 50, 1, parts).withColumns(texts | times)
+        typed = ig.typed_registrations(lines)
+        assert typed.rdd.getNumPartitions() == 8 * parts and typed.count() == 50
