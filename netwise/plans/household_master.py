@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from netwise.functions import sqltext as q
 from netwise.functions.counts import is_na_like, nets_required, parse_count
-from netwise.sources.tables import read_if_exists, read_table
+from netwise.sources.tables import read_if_exists, read_table, shuffle_tasks
 
 DETAILS = ["org_unit_name", "created_by", "village", "head", "members"]
 
@@ -27,12 +27,13 @@ def export_summaries(households: DataFrame) -> DataFrame:
 
     Repeated lines count once; events without a household id are left out. A
     text is missing when it is null or says so ("N/A", blank and the like).
+    One shuffle by export and household serves both steps.
     """
     known = lambda c: F.when(~is_na_like(c), F.col(c)).alias(c)
     events = households.where(~is_na_like("household_id")).select(
         "export_file", "household_id", "event_uid", "row_seq", *map(known, ["org_unit_name", "created_by", "village", "head_name", "head_id"]),
         parse_count("members").alias("members"),
-    ).distinct()
+    ).repartition(shuffle_tasks(households), "export_file", "household_id").distinct()
     alone = ["org_unit_name", "created_by", "village", "members"]
     return events.groupBy("export_file", "household_id").agg(
         F.count("*").alias("registrations"),
@@ -41,12 +42,12 @@ def export_summaries(households: DataFrame) -> DataFrame:
     )
 
 
-def merged_households(summaries: DataFrame) -> DataFrame:
-    """One record per household from the summaries of any exports.
+def merged_households(summaries: DataFrame, tasks: int) -> DataFrame:
+    """One record per household from the summaries of any exports, merged by that many tasks.
 
     Name and id of the head come from one event, so that they name one person.
     """
-    merged = summaries.groupBy("household_id").agg(
+    merged = summaries.repartition(tasks, "household_id").groupBy("household_id").agg(
         F.sum("registrations").alias("registrations"), *[F.max(c).alias(c) for c in DETAILS]
     )
     return merged.select(
@@ -65,12 +66,14 @@ def merge_exports(spark: SparkSession, households: DataFrame, table_dir: str) ->
     export_summaries(households).hint("rebalance", "export_file").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("export_file").parquet(table_dir)
-    return merged_households(read_if_exists(spark, table_dir))
+    summaries = read_if_exists(spark, table_dir)
+    return merged_households(summaries, shuffle_tasks(summaries))
 
 
 def household_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current record of every household over all exports."""
-    return merged_households(export_summaries(read_table(spark, source_dir, "household_registrations")))
+    households = read_table(spark, source_dir, "household_registrations")
+    return merged_households(export_summaries(households), shuffle_tasks(households))
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

@@ -31,3 +31,8 @@ def test_exports_merge_in_any_order_and_twice(spark, small_dir, scratch):
         master = hm.merge_exports(spark, part, f"{scratch}/master")
     rows = lambda df: sorted(map(tuple, df.collect()), key=str)
     assert rows(master) == rows(hm.household_master(spark, small_dir))
+
+
+def test_lines_are_shuffled_once_and_summaries_once(spark, small_dir):
+    master = hm.household_master(spark, small_dir)
+    assert master._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
