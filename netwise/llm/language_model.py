@@ -101,12 +101,20 @@ def class_scores(model: Model, ids: np.ndarray, feats: np.ndarray) -> np.ndarray
     return out
 
 
+def distinct_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the distinct tokens of some texts, and how often each occurs.
+
+    Hashing takes many bytes per character, so it works on few texts at a time.
+    """
+    return np.unique(np.concatenate([tokens(part)[0] for part in slices(texts)]), return_counts=True)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each token occurs in the documents: word (its id), n."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in slices(batch["text"].tolist(), 16_000_000):
-                word, n = np.unique(tokens(part)[0], return_counts=True)
+                word, n = distinct_tokens(part)
                 yield pd.DataFrame({"word": word.view(np.int64), "n": n})
 
     return docs.select("text").mapInPandas(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))

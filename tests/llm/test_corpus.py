@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -341,3 +342,13 @@ def test_ngram_join_of_a_large_group_of_near_copies(spark, monkeypatch):
 def test_number_signs_are_no_letters(spark):
     field = language_id.fit(pd.DataFrame({"words": [ENGLISH, GERMAN], "lang": ["en", "de"]}))
     assert language_id.label_texts(field, ["½ ²", "the house ½"])[0] == ["und", "en"]
+
+
+def test_counting_tokens_takes_little_memory():
+    texts = ["some words of a text " * 100] * 4000
+    tracemalloc.start()
+    words, n = language_model.distinct_tokens(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (len(words), n.sum()) == (6, 4000 * 501)
+    assert peak < 8 * sum(map(len, texts))
