@@ -339,6 +339,26 @@ def test_ngram_join_of_a_large_group_of_near_copies(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(parent))
 
 
+def test_near_copies_are_not_compared_all_with_all(spark, monkeypatch):
+    """The pairs compared by their texts, and the links found, grow with the members of a group, not with their square."""
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    copies = [[f"n{i}-{k}" if rng.random() < 0.022 else w for k, w in enumerate(base)] for i in range(200)]
+    compared, verify, within = [], ngram_join._verify, ngram_join._links_within
+    monkeypatch.setattr(ngram_join, "_verify", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+
+    def counted(*given):
+        links = within(*given)
+        compared.append(links.count())
+        return links
+
+    monkeypatch.setattr(ngram_join, "_links_within", counted)
+    docs = spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(copies)], "doc_id long, text string")
+    sizes = ngram_join.similar_groups(docs).groupBy("component_id").count().collect()
+    assert max(r["count"] for r in sizes) > 50
+    assert max(compared) <= 2 * len(copies)
+
+
 def test_number_signs_are_no_letters(spark):
     field = language_id.fit(pd.DataFrame({"words": [ENGLISH, GERMAN], "lang": ["en", "de"]}))
     assert language_id.label_texts(field, ["½ ²", "the house ½"])[0] == ["und", "en"]
