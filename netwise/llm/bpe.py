@@ -72,17 +72,33 @@ class Tokenizer:
             ((self.ranks[t[:i]] << 20) | self.ranks[t[i:]], r)
             for t, r in self.ranks.items() for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks
         ]
-        merges = pa.table({"pair": pa.array([p for p, _ in pairs], pa.int64()), "id": pa.array([r for _, r in pairs], pa.int32())})
-        vocabulary = pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "hex": [t.hex() for t in self.ranks]})
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
-        for name, table in (("merges", merges), ("vocabulary", vocabulary)):
-            self.db.register("source", table)
-            self.db.execute(f"create table {name} as select * from source")
-            self.db.unregister("source")
+        self.merges = pa.table({"pair": pa.array([p for p, _ in pairs], pa.int64()), "id": pa.array([r for _, r in pairs], pa.int32())})
+        self.vocabulary = pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "hex": [t.hex() for t in self.ranks]})
+        self.db: duckdb.DuckDBPyConnection | None = None
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.split = regex.compile(PATTERN)
         self.known: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Free the memory of what was encoded and of the database, which the next query opens again."""
+        self.known = {}
+        if self.db is not None:
+            self.db.close()
+            self.db = None
+
+    def _query(self, sql: str, name: str, rows: pa.Table) -> pa.Table:
+        """Result of a query that reads ``rows`` under a name, beside the merges and the vocabulary."""
+        if self.db is None:
+            self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+            for kept, table in (("merges", self.merges), ("vocabulary", self.vocabulary)):
+                self.db.register("source", table)
+                self.db.execute(f"create table {kept} as select * from source")
+                self.db.unregister("source")
+        self.db.register(name, rows)
+        out = self.db.sql(sql).to_arrow_table()
+        self.db.unregister(name)
+        return out
+
     def _contract(self, pieces: list[str]) -> None:
         """Encode pieces not yet known."""
         raw = [p.encode() for p in pieces]
@@ -92,9 +108,7 @@ class Tokenizer:
             "spot": (np.repeat(np.arange(len(raw)), size) << 32) | (np.arange(size.sum()) - np.repeat(start, size)),
             "id": self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)],
         })
-        self.db.register("start", table)
-        out = self.db.sql(CONTRACT).to_arrow_table()
-        self.db.unregister("start")
+        out = self._query(CONTRACT, "start", table)
         ids = out["id"].to_numpy().astype("<u4")
         cut = np.flatnonzero(np.diff(out["piece"].to_numpy())) + 1
         body, edges = ids.tobytes(), [0, *(cut * 4).tolist(), len(ids) * 4]
@@ -131,9 +145,7 @@ class Tokenizer:
             "pos": np.arange(size.sum()) - np.repeat(start, size),
             "id": np.frombuffer(b"".join(rows), "<u4").astype(np.int32),
         })
-        self.db.register("tokens", table)
-        found = self.db.sql(JOIN_BYTES).to_arrow_table()
-        self.db.unregister("tokens")
+        found = self._query(JOIN_BYTES, "tokens", table)
         out = [b""] * len(rows)
         for i, body in zip(found["text"].to_pylist(), found["body"].to_pylist()):
             out[i] = body
@@ -181,7 +193,7 @@ def _add_columns(df: DataFrame, steps: list[tuple[str, str, tuple[str, int]]], r
                 done = [out for part in _sliced(values, most) for out in getattr(table, action)(part)]
                 batch = pa.RecordBatch.from_arrays([*batch.columns, pa.array(done, pa.binary())], [*batch.schema.names, into])
             yield batch
-        table.known.clear()
+        table.forget()
 
     return df.mapInArrow(add, StructType([*df.schema.fields, *[StructField(into, BinaryType()) for _, into, _ in steps]]))
 

@@ -34,6 +34,7 @@ SAMPLE_TEXTS, SAMPLE_RUNS, RUN_WORDS = 4000, 12000, 50
 
 
 MOST_KNOWN = 300_000  # words whose evidence is remembered within a task
+NEW_WORDS = 5_000  # words whose features are held at once, at some hundred bytes for each letter
 
 
 @dataclass
@@ -60,8 +61,8 @@ class Field:
         new = list(words.difference(self.number))
         if not new:
             return
-        feats, count = word_features([w.encode() for w in new])
-        rows = np.concatenate([_evidence(self.weights, f, c) for f, c in _portions(feats, count)])
+        parts = (new[i : i + NEW_WORDS] for i in range(0, len(new), NEW_WORDS))
+        rows = np.concatenate([_evidence(self.weights, *word_features([w.encode() for w in part])) for part in parts])
         letters = np.fromiter((any(map(str.isalpha, w)) for w in new), bool, len(new))
         old = len(self.number)
         self.number.update(zip(new, range(old, old + len(new))))
@@ -210,13 +211,6 @@ def label_texts(field: Field, texts: list[str]) -> tuple[list[str], list[float]]
     return lang, score
 
 
-def _portions(feats: np.ndarray, count: np.ndarray, most: int = 50_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    edge = np.concatenate([[0], np.cumsum(count)])
-    for i in range(0, len(count), most):
-        j = min(i + most, len(count))
-        yield feats[edge[i] : edge[j]], count[i:j]
-
-
 def identify(docs: DataFrame, field: Field | None, text: str = "text") -> DataFrame:
     """Add lang_pred and score (0 to 1) to documents.
 

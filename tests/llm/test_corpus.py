@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import tracemalloc
@@ -372,3 +373,23 @@ def test_counting_tokens_takes_little_memory():
     tracemalloc.stop()
     assert (len(words), n.sum()) == (6, 4000 * 501)
     assert peak < 8 * sum(map(len, texts))
+
+
+def test_meeting_many_new_words_takes_little_memory():
+    field = language_id.Field(["de", "en"], np.ones((language_id.BUCKETS, 2), np.float32), np.zeros((2, 2), np.float32))
+    words = {f"word{i:08d}" for i in range(50_000)}
+    tracemalloc.start()
+    field.meet(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert field.table.shape == (50_000, 2) and len(field.number) == 50_000
+    assert peak < 40_000_000
+
+
+def test_a_tokenizer_keeps_no_database_between_tasks():
+    ranks = b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate([*(bytes([b]) for b in range(256)), b"ab", b"abc"]))
+    table = bpe.Tokenizer(ranks)
+    ids = table.encode(["abcab abd"])
+    table.forget()
+    assert table.db is None and not table.known
+    assert table.encode(["abcab abd"]) == ids and table.decode(ids) == [b"abcab abd"]
