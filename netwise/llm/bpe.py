@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from netwise.llm.common import read, text_or_empty
+from netwise.llm.common import frees_memory, read, text_or_empty
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,8 +31,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # before it splits by itself as it does in its text. White space is Unicode's.
 BLANK = "\t-\r \x85\xa0  -     　"
 UNIT = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
-SLICE_CHARS = 2_000_000  # text encoded by one query
-SLICE_TOKENS = 300_000  # tokens decoded by one query
+SLICE_ROWS = 2_000  # rows worked on and given back at once
+SLICE_CHARS = 500_000  # text encoded by one query
+SLICE_TOKENS = 150_000  # tokens decoded by one query
 MOST_KNOWN = 600_000  # units remembered within a task
 
 # Key of a merge: left id, then right id. A pair's rank is the id it merges to;
@@ -185,9 +186,10 @@ def _add_columns(df: DataFrame, steps: list[tuple[str, str, tuple[str, int]]], r
     df = df.drop(*[into for _, into, _ in steps])
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
+    @frees_memory
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = tokenizer(shared.value)
-        for batch in batches:
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS)):
             for source, into, (action, most) in steps:
                 values = batch.column(source).to_pylist()
                 done = [out for part in _sliced(values, most) for out in getattr(table, action)(part)]

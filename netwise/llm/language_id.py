@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-from netwise.llm.common import read, row_mark, text_or_empty
+from netwise.llm.common import frees_memory, read, row_mark, text_or_empty
 
 UNKNOWN = "und"
 BUCKETS = 1 << 17
@@ -222,6 +222,7 @@ def identify(docs: DataFrame, field: Field | None, text: str = "text") -> DataFr
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     model = docs.sparkSession.sparkContext.broadcast(field)
 
+    @frees_memory
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             size = batch[text].str.len().fillna(0).cumsum() // SLICE_CHARS
